@@ -2,26 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_exact_small(df: DataFrame, keys: Sequence[str], value: str, out: str,
+def approx_distinct_exact_small(df: DataFrame, keys: Sequence[str], values: Mapping[str, str],
                                 rsd: float = 0.01, exact_below: int = 300) -> DataFrame:
-    """Per ``keys``: distinct count of ``value``, estimated with HyperLogLog++.
+    """Per ``keys``: for each ``out -> value`` pair, the distinct count of ``value``.
 
-    Groups whose estimate is below ``exact_below`` are recounted exactly, so
-    small groups (where a sketch error of one is a large relative error) get
-    the true value, while large groups never shuffle their distinct values.
-    With ``rsd`` = 1% the estimate of a group with fewer than 100 distinct
-    values stays far below the default ``exact_below`` of 300.
+    Counts are estimated with HyperLogLog++ (one pass, sketches merged
+    map-side).  Groups where any estimate is below ``exact_below`` are
+    recounted exactly, so small groups (where a sketch error of one is a large
+    relative error) get the true value, while large groups never shuffle their
+    distinct values.  With ``rsd`` = 1% a group with fewer than 100 distinct
+    values always estimates far below the default ``exact_below`` of 300.
     """
     keys = list(keys)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*keys)
-    exact = (df.join(small, keys, "left_semi")
-             .groupBy(*keys).agg(F.count_distinct(value).alias("_exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("bigint").alias(out)))
+    est = df.groupBy(*keys).agg(*[F.approx_count_distinct(v, rsd).alias(o) for o, v in values.items()])
+    smallest = [F.col(o) for o in values]
+    smallest = F.least(*smallest) if len(smallest) > 1 else smallest[0]
+    small = est.where(smallest < exact_below).select(*keys)
+    exact = (df.join(small, keys, "left_semi").groupBy(*keys)
+             .agg(*[F.count_distinct(v).alias(f"_exact_{o}") for o, v in values.items()]))
+    return est.join(exact, keys, "left").select(
+        *keys, *[F.coalesce(F.col(f"_exact_{o}"), F.col(o)).cast("bigint").alias(o) for o in values])
