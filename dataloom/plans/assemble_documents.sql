@@ -1,0 +1,5 @@
+-- Cleaned pages joined per document in page order; documents over 20 characters.
+WITH c AS ({clean_pages}), d AS (
+    SELECT doc_id, string_agg(text, '' ORDER BY page_no) AS text FROM c GROUP BY doc_id
+)
+SELECT doc_id, coalesce(text, '') AS text FROM d WHERE length(coalesce(text, '')) > 20
