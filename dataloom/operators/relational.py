@@ -29,6 +29,29 @@ def one_per_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.dropDuplicates(list(keys))
 
 
+def one_per_key_spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
+    """One row per ``key`` (rows sharing it are copies), hash-partitioned into a fixed number of partitions.
+
+    Used before CPU-heavy per-row work: the de-duplication and the spread over
+    ``partitions`` tasks (default: the session's shuffle partitions, sized for the
+    data) share one exchange, which adaptive execution does not merge back into
+    a few large partitions.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, key).dropDuplicates([key])
+
+
+def spread_for_cpu(df: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Round-robin ``df`` over at least one task per core when its input has fewer partitions.
+
+    Large inputs already arrive in many file splits and are returned as they
+    are, so the extra exchange only happens for inputs smaller than the cluster.
+    """
+    spark = df.sparkSession
+    n = partitions or spark.sparkContext.defaultParallelism
+    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
+
+
 def newest_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[ColumnOrName],
                    payload: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the row whose ``rank`` tuple is largest.

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom.functions.text import numeral_value
+from dataloom.operators.relational import spread_for_cpu
 from dataloom.sources.tables import read_table
 
 PAIR_TYPE = "struct<pos:int,key:string,value:double,unit:string,raw:string>"
@@ -99,9 +100,13 @@ def attribute_table(permits: DataFrame, text: str = "scale_desc", id_col: str =
     return permits.select(id_col, valued.alias("_pairs")).select(id_col, *cols)
 
 
+def _permits(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spread_for_cpu(read_table(spark, base_dir, "permits").select("licence", "scale_desc"))
+
+
 def run_attribute_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return attribute_pairs(read_table(spark, base_dir, "permits"))
+    return attribute_pairs(_permits(spark, base_dir))
 
 
 def run_attribute_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    return attribute_table(read_table(spark, base_dir, "permits"))
+    return attribute_table(_permits(spark, base_dir))

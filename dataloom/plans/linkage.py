@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom.functions.text import code_prefix, strip_nonword
+from dataloom.session import ensure_checkpoint_dir
 from dataloom.sources.store import replace_table, store_root
 from dataloom.sources.tables import read_table
 
@@ -40,41 +41,37 @@ class ConflictingMatchError(RuntimeError):
     """Raised (by Spark) when a step finds two different code pairs for one permit."""
 
 
-def _code_pairs(rows: DataFrame, step: int) -> DataFrame:
-    return rows.select("licence", F.lit(step).alias("step"), code_prefix("code").alias("prj"),
-                       F.col("code").alias("sub"))
-
-
 def priority_candidates(sources: DataFrame) -> DataFrame:
-    """Distinct (licence, step, prj, sub) candidates of steps 1-9."""
-    src = sources.distinct()
-    fs = F.col("code").contains("FS")
-    s1 = src.where((F.col("source_no") == 1) & F.col("code").isNotNull())
-    unique_codes = s1.groupBy("code").count().where(F.col("count") == 1).select("code")
-    s1 = s1.join(unique_codes, "code", "left_semi")
-    s2 = src.where((F.col("source_no") == 2) & F.col("code").isNotNull())
-
-    def pairs(no: int, step: int, cond: Column | None = None) -> DataFrame:
-        rows = src.where(F.col("source_no") == no)
-        rows = rows.where(cond) if cond is not None else rows
-        return rows.select("licence", F.lit(step).alias("step"), F.col("prj_code").alias("prj"),
-                           F.col("sub_prj_code").alias("sub"))
-
-    parts = [_code_pairs(s1.where(~fs), 1), _code_pairs(s1.where(fs), 2),
-             _code_pairs(s2.where(~fs), 3), _code_pairs(s2.where(fs), 4),
-             pairs(3, 5), pairs(4, 6), pairs(5, 7),
-             pairs(6, 8, F.col("prj_code").isNotNull()),
-             pairs(9, 9, F.col("sub_prj_code").isNotNull())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    """(licence, step, prj, sub) candidates of steps 1-9, read in one pass over the sources.
+
+    Source 1 codes count only when the code occurs in exactly one distinct
+    source-1 row; identical source rows count once everywhere, which the
+    distinct-pair counts of ``priority_codes`` take care of.
+    """
+    no, code = F.col("source_no"), F.col("code")
+    fs = code.contains("FS")
+    step = (F.when((no == 1) & code.isNotNull(), F.when(fs, 2).otherwise(1))
+            .when((no == 2) & code.isNotNull(), F.when(fs, 4).otherwise(3))
+            .when(no == 3, 5).when(no == 4, 6).when(no == 5, 7)
+            .when((no == 6) & F.col("prj_code").isNotNull(), 8)
+            .when((no == 9) & F.col("sub_prj_code").isNotNull(), 9))
+    from_code = no.isin(1, 2)
+    cands = sources.select(
+        "licence", "code", step.alias("step"),
+        F.when(from_code, code_prefix(code)).otherwise(F.col("prj_code")).alias("prj"),
+        F.when(from_code, code).otherwise(F.col("sub_prj_code")).alias("sub")).where(F.col("step").isNotNull())
+    whole_row = F.struct(*[F.col(c) for c in sources.columns])
+    unique_codes = (sources.where((no == 1) & code.isNotNull()).groupBy("code")
+                    .agg(F.count_distinct(whole_row).alias("rows")).where(F.col("rows") == 1).select("code"))
+    first_source = cands.where(F.col("step") <= 2).join(unique_codes, "code", "left_semi")
+    return first_source.unionByName(cands.where(F.col("step") > 2)).drop("code")
 
 
 def priority_codes(sources: DataFrame) -> DataFrame:
     """Per licence: the folded (prj, sub, rule) and the first conflicting step, if any."""
+    pair = F.struct("prj", "sub")
     per_step = priority_candidates(sources).groupBy("licence", "step").agg(
-        F.count(F.lit(1)).alias("n"), F.min(F.struct("prj", "sub")).alias("pair"))
+        F.count_distinct(pair).alias("n"), F.min(pair).alias("pair"))
     steps = per_step.groupBy("licence").agg(
         F.sort_array(F.collect_list(F.struct("step", "n", "pair"))).alias("steps"))
     start = F.struct(F.lit(None).cast("string").alias("prj"), F.lit(None).cast("string").alias("sub"),
@@ -204,7 +201,10 @@ def match_by_name(permits: DataFrame, registry: DataFrame, extra: list[str] | No
 def link_records(permits: DataFrame, sources: DataFrame, registry: DataFrame) -> DataFrame:
     """The whole cascade: priority fill, appended manual rows, then registry name rules."""
     filled = fill_by_priority(permits, sources, with_rule=True)
-    allrows = append_manual_matches(filled, permits, sources)
+    # the name rules read the filled rows twice (distinct signatures, then the join back):
+    # checkpoint them once to the shared checkpoint folder instead of filling twice
+    ensure_checkpoint_dir(permits.sparkSession)
+    allrows = append_manual_matches(filled, permits, sources).checkpoint()
     return match_by_name(allrows, registry, PERMIT_COLUMNS + ["auto_rule"])
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom.functions import sqltext
-from dataloom.operators.relational import one_per_key
+from dataloom.operators.relational import one_per_key_spread
 from dataloom.sources.tables import read_table
 
 EDGE_COLUMNS = ["source_table", "source_schema", "target_table", "target_schema", "job", "step", "sql_code",
@@ -21,8 +21,8 @@ RUN_COLUMNS = ["id", "job", "work_id", "step", "sql_code", "seconds", "begin_tim
 
 
 def log_runs(log: DataFrame) -> DataFrame:
-    """One row per run id with the columns the miners read."""
-    return one_per_key(log.select(*RUN_COLUMNS), "id")
+    """One row per run id with the columns the miners read, spread for the pattern work that follows."""
+    return one_per_key_spread(log.select(*RUN_COLUMNS), "id")
 
 
 def scripts(runs: DataFrame) -> DataFrame:
