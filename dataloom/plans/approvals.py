@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from dataloom.operators.relational import (broadcast_bounded, desc_nulls_first, newest_per_key,
                                            one_per_key)
+from dataloom.operators.sequence import with_previous
 from dataloom.sources.tables import read_table
 
 DEF_KEYS = ["process", "process_version", "item", "item_version"]
@@ -47,16 +47,14 @@ def status_counts(latest: DataFrame) -> DataFrame:
 def _ordered_moves(events: DataFrame) -> DataFrame:
     """Each timed event with the status and time of its predecessor in the same instance.
 
-    The window is per instance: an instance's history is one approval case,
-    so its partition holds that case's events only.
+    Events are range-partitioned on (instance, time, id), so an instance with a
+    very long history is spread over several tasks instead of one.
     """
     timed = one_per_key(events.where(F.col("handled_at").isNotNull())
                         .select("event_id", "instance", "status_name", "handled_at"), "event_id")
-    w = Window.partitionBy("instance").orderBy("handled_at", "event_id")
-    return timed.select("instance", "status_name", "handled_at",
-                        F.lag("status_name").over(w).alias("prev_status"),
-                        F.lag("handled_at").over(w).alias("prev_at"),
-                        (F.row_number().over(w) == 1).alias("first"))
+    moves = with_previous(timed, "instance", ["handled_at", "event_id"], ["status_name", "handled_at"])
+    return moves.select("instance", "status_name", "handled_at", F.col("prev_status_name").alias("prev_status"),
+                        F.col("prev_handled_at").alias("prev_at"), (~F.col("has_prev")).alias("first"))
 
 
 def status_transitions(events: DataFrame) -> DataFrame:
