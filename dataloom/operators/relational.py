@@ -16,6 +16,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 ColumnOrName = Column | str
 
@@ -24,15 +25,27 @@ def _col(c: ColumnOrName) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _hashable(df: DataFrame) -> bool:
+    return not any(isinstance(f.dataType, T.MapType) for f in df.schema.fields)
+
+
 def one_per_key(df: DataFrame, *keys: str) -> DataFrame:
-    """Keep one row per key where rows that share the key are known copies."""
-    return df.dropDuplicates(list(keys))
+    """Keep one row per key where rows that share the key are known copies.
+
+    Copies are equal in every column, so this is a ``distinct`` over the
+    columns: a hash aggregate with all columns as keys (combined map-side),
+    where ``dropDuplicates`` would need a sort-based aggregate to carry
+    the string columns.  Map columns cannot be hashed; then the keys decide.
+    """
+    return df.distinct() if _hashable(df) else df.dropDuplicates(list(keys))
 
 
 def one_per_key_spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
     """One row per ``key`` (rows sharing it are copies), hash-partitioned into a fixed number of partitions.
 
-    Used before CPU-heavy per-row work: the de-duplication and the spread over
+    Used for wide rows (long scripts) before CPU-heavy per-row work: rows are
+    sorted by the key alone instead of hashing every long column, and the
+    de-duplication and the spread over
     ``partitions`` tasks (default: the session's shuffle partitions, sized for the
     data) share one exchange, which adaptive execution does not merge back into
     a few large partitions.

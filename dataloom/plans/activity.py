@@ -48,8 +48,12 @@ def _exact_counts(rows: DataFrame, keys: list[str], people: DataFrame, overall:
         F.count_distinct("person_id").alias("imported_users"),
         (F.count_distinct("examinee") + F.count_distinct("trainee")).alias("active_users"))
     if overall:
-        live = people.where(~F.col("person_deleted")).agg(F.count_distinct("person_id").alias("live_users"))
-        agg = agg.join(live, how="inner").withColumn("imported_users", F.col("live_users")).drop("live_users")
+        # the overall row counts live persons of the register instead (a one-row aggregate, joined on a constant key)
+        live = (people.where(~F.col("person_deleted")).agg(F.count_distinct("person_id").alias("live_users"))
+                .withColumn("_one", F.lit(1)))
+        agg = (agg.withColumn("_one", F.lit(1)).join(live, "_one", "left")
+               .withColumn("imported_users", F.coalesce(F.col("live_users"), F.lit(0)))
+               .drop("live_users", "_one"))
     return agg
 
 

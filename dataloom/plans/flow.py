@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from dataloom.operators.relational import desc_nulls_last, newest_per_key
 from dataloom.plans.querylog import log_runs, statement_targets, statements_detail
+from dataloom.session import ensure_checkpoint_dir
 from dataloom.sources.store import store_root, write_version
 from dataloom.sources.tables import read_table
 
@@ -30,8 +31,12 @@ NODE_COLUMNS = ["job", "node_key", "kind", "text", "group_key", "is_group", "tip
 def kept_runs(log: DataFrame) -> DataFrame:
     """Newest successful run per (job, work_id): begin_time descending NULLs last, then larger id."""
     ok = log_runs(log).where(F.col("sql_status") == SUCCESS)
-    return newest_per_key(ok, ["job", "work_id"], [*desc_nulls_last("begin_time"), F.col("id")],
-                          payload=["id", "step", "sql_code", "seconds", "begin_time", "sql_status"])
+    # pick the winners on narrow columns, then keep their full rows: the runs are already
+    # hash-partitioned by id, so the semi join does not move the scripts again
+    winners = newest_per_key(ok.select("job", "work_id", "begin_time", "id"), ["job", "work_id"],
+                             [*desc_nulls_last("begin_time"), F.col("id")], payload=["id"])
+    return ok.join(winners.select("id"), "id", "left_semi").select(
+        "job", "work_id", "id", "step", "sql_code", "seconds", "begin_time", "sql_status")
 
 
 def _stages(kept: DataFrame) -> DataFrame:
@@ -50,7 +55,9 @@ def _node(job, key, kind, text, group=None, is_group=False, tip=None):
 
 
 def job_flow_nodes(log: DataFrame) -> DataFrame:
-    kept = kept_runs(log)
+    # the kept runs (one per work item) feed five node kinds: materialise them once
+    ensure_checkpoint_dir(log.sparkSession)
+    kept = kept_runs(log).checkpoint()
     stages = _stages(kept)
     jobs = stages.select("job").distinct()
     start = jobs.select(*_node(F.col("job"), F.lit("start"), "start", F.lit("Start")))
