@@ -227,6 +227,22 @@ def link_rule_counts(linked: DataFrame) -> DataFrame:
             .groupBy("x.column", "x.rule").agg(F.count(F.lit(1)).alias("permits")))
 
 
+def permit_code_conflicts(permits: DataFrame, sources: DataFrame) -> DataFrame:
+    """The source conflicts that stop ``fill_by_priority``: for each licence of the permits, its first
+    step that applies and finds two or more distinct code pairs, with every candidate pair of that step.
+
+    One row per (licence, step, prj_code, sub_prj_code); ``permits`` counts the licence's permit rows.
+    Fixing or removing these source rows lets the priority fill run.
+    """
+    first_conflict = priority_codes(sources).where(F.col("conflict").isNotNull()).select(
+        "licence", F.col("conflict").alias("step"))
+    counts = permits.groupBy("licence").agg(F.count(F.lit(1)).alias("permits"))
+    pairs = priority_candidates(sources).distinct()
+    return (first_conflict.join(counts, "licence").join(pairs, ["licence", "step"])
+            .select("licence", F.col("step").cast("int").alias("step"), F.col("prj").alias("prj_code"),
+                    F.col("sub").alias("sub_prj_code"), "permits"))
+
+
 def _inputs(spark, base_dir):
     return (read_table(spark, base_dir, "permits"), read_table(spark, base_dir, "code_sources"),
             read_table(spark, base_dir, "registry"))
@@ -248,6 +264,11 @@ def run_link_records(spark: SparkSession, base_dir: str) -> DataFrame:
     return replace_table(linked, store_root(spark, "linked_permits"))
 
 
+def run_permit_code_conflicts(spark, base_dir):
+    permits, sources, _ = _inputs(spark, base_dir)
+    return permit_code_conflicts(permits, sources)
+
+
 def run_unlinked_permits(spark, base_dir):
     return unlinked_permits(link_records(*_inputs(spark, base_dir)))
 

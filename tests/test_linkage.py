@@ -104,3 +104,11 @@ def test_link_records_appends_manual_rows(spark):
     manual = sorted((r.licence, r.prj_code_auto, r.auto_rule) for r in out if r.auto_rule == 10)
     assert manual == [("L1", C34[:24], 10), ("L7", FS34[:24], 10)]
     assert len(out) == 3
+
+
+def test_conflicts_report_lists_the_blocking_step(spark):
+    src = sources(spark, [(3, "L1", None, "P5", "S5", None, None), (3, "L1", None, "P5b", "S5b", None, None),
+                          (3, "L2", None, "P", "S", None, None)])
+    p = permit(spark, "L1").unionByName(permit(spark, "L1")).unionByName(permit(spark, "L2"))
+    rows = sorted(map(tuple, linkage.permit_code_conflicts(p, src).collect()))
+    assert rows == [("L1", 5, "P5", "S5", 2), ("L1", 5, "P5b", "S5b", 2)]

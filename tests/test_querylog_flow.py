@@ -112,3 +112,14 @@ def test_closure_and_depth_against_brute_force(spark):
     depth = {r.table_name: (r.depth, r.in_degree, r.out_degree) for r in lineage.lineage_depth(df).collect()}
     assert depth == {"a": (0, 0, 2), "b": (1, 1, 1), "c": (2, 2, 1), "d": (3, 1, 1), "e": (4, 1, 0),
                      "x": (None, 1, 1), "y": (None, 1, 2), "z": (None, 1, 0)}
+
+
+def test_failure_impact_follows_lineage(spark):
+    log = five_runs(spark).unionByName(spark.createDataFrame(
+        [(6, "job", "w9", "2、load", "ods.a", 1, datetime(2024, 3, 2), None, 1.0, "select 1", FAIL, "boom", None)],
+        LOG_SCHEMA))
+    closure = spark.createDataFrame([("ods.a", "dw.t", 1), ("ods.a", "dm.r", 2), ("dw.t", "dm.r", 1)],
+                                    "table_name string, downstream string, hops int")
+    rows = sorted((r.work_id, r.failed_table, r.downstream, r.hops)
+                  for r in lineage.failure_impact(log, closure).collect())
+    assert rows == [("w2", "dw.t", "dm.r", 1), ("w9", "ods.a", "dm.r", 2), ("w9", "ods.a", "dw.t", 1)]
