@@ -123,3 +123,61 @@ def test_failure_impact_follows_lineage(spark):
     rows = sorted((r.work_id, r.failed_table, r.downstream, r.hops)
                   for r in lineage.failure_impact(log, closure).collect())
     assert rows == [("w2", "dw.t", "dm.r", 1), ("w9", "ods.a", "dm.r", 2), ("w9", "ods.a", "dw.t", 1)]
+
+
+def py_strip_comments(sql: str):
+    """Scan once: quoted text is kept, '--' runs to the line end, '/*' to the next '*/'.
+    Returns None when a quote has no closing partner."""
+    out, i, n = [], 0, len(sql)
+    while i < n:
+        c = sql[i]
+        if c in "'\"":
+            j = sql.find(c, i + 1)
+            if j < 0:
+                return None
+            out.append(sql[i:j + 1])
+            i = j + 1
+        elif sql.startswith("--", i):
+            j = sql.find("\n", i)
+            i = n if j < 0 else j
+        elif sql.startswith("/*", i) and sql.find("*/", i + 2) >= 0:
+            i = sql.find("*/", i + 2) + 2
+        else:
+            out.append(c)
+            i += 1
+    return "".join(out)
+
+
+def py_statements(sql: str):
+    text = py_strip_comments(sql)
+    if text is None:
+        return []
+    pieces, cur, i = [], [], 0
+    while i < len(text):
+        c = text[i]
+        if c in "'\"":
+            j = text.find(c, i + 1)
+            cur.append(text[i:j + 1])
+            i = j + 1
+        elif c == ";":
+            pieces.append("".join(cur))
+            cur = []
+            i += 1
+        else:
+            cur.append(c)
+            i += 1
+    pieces.append("".join(cur))
+    return [p.strip() for p in pieces if p.strip()]
+
+
+def test_statements_match_a_plain_scanner(spark, sf_small):
+    from dataloom.sources.tables import read_table
+
+    log = read_table(spark, sf_small, "exec_log")
+    want = {}
+    for r in log.dropDuplicates(["id"]).collect():
+        if r.sql_code is not None:
+            for k, st in enumerate(py_statements(r.sql_code), start=1):
+                want[(r.id, k)] = st
+    got = {(r.log_id, r.statement_no): r.statement for r in querylog.log_statements(log).collect()}
+    assert got == want
