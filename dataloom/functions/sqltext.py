@@ -79,8 +79,12 @@ def verb_and_body(stmt: Column, has_with: bool = True) -> tuple[Column, Column]:
 
 
 def statement_target(verb: Column, body: Column) -> Column:
-    """The first table name the verb acts on (after INTO, TABLE, FROM for DELETE, or UPDATE itself)."""
+    """The first table name the verb acts on (after INTO, TABLE, FROM for DELETE, or UPDATE itself).
+
+    String literals are blanked first, so words inside them are never read as names.
+    """
     v = F.lower(verb)
+    body = blank_literals(body)
     into = F.regexp_extract(body, rf"(?is)^\w+\s.*?\binto\s++{NAME}", 1)
     table = F.regexp_extract(body, rf"(?is)^\w+\s.*?\btable\s++(?:if\s++(?:not\s++)?exists\s++)?{NAME}", 1)
     trunc = F.regexp_extract(body, rf"(?is)^truncate\s++(?:table\s++)?(?:only\s++)?{NAME}", 1)

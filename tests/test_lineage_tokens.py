@@ -114,3 +114,84 @@ def test_edges_and_rejects_match_token_rules(spark, sf_small):
                    if r.statement_no is not None}
     assert got_rejects == want_rejects
     assert got_edges == want_edges
+
+
+VERBS = {"insert", "update", "delete", "merge", "truncate", "create", "drop", "alter", "select"}
+
+
+def verb_target(stmt: str):
+    """Leading verb (after a WITH list) and the first table it acts on, read token by token."""
+    toks = TOKEN.findall(stmt)
+    low = [t.lower() for t in toks]
+    i = 0
+    if low[:1] == ["with"]:
+        i = 1
+        if low[i:i + 1] == ["recursive"]:
+            i += 1
+        while True:
+            i += 1                                  # cte name
+            if i < len(toks) and toks[i] == "(":    # column list
+                while toks[i] != ")":
+                    i += 1
+                i += 1
+            if low[i:i + 1] != ["as"]:
+                return None, None
+            i += 1
+            if low[i:i + 1] == ["not"]:
+                i += 1
+            if low[i:i + 1] == ["materialized"]:
+                i += 1
+            depth = 0
+            while i < len(toks):
+                depth += toks[i] == "("
+                depth -= toks[i] == ")"
+                i += 1
+                if depth == 0:
+                    break
+            if i < len(toks) and toks[i] == ",":
+                continue
+            break
+    if i >= len(toks) or low[i] not in VERBS or not re.match(r"[A-Za-z]+$", toks[i]):
+        return None, None
+    verb, v = toks[i], low[i]
+    rest, rlow = toks[i + 1:], low[i + 1:]
+
+    def after(word, skip=()):
+        for j, t in enumerate(rlow):
+            if t == word:
+                k = j + 1
+                for s in skip:
+                    if rlow[k:k + len(s)] == list(s):
+                        k += len(s)
+                return name_at(rest, k)[0]
+        return None
+
+    if v in ("insert", "merge", "select"):
+        target = after("into")
+    elif v == "truncate":
+        k = 1 if rlow[:1] == ["table"] else 0
+        k += 1 if rlow[k:k + 1] == ["only"] else 0
+        target = name_at(rest, k)[0]
+    elif v in ("create", "drop", "alter"):
+        target = after("table", skip=(("if", "not", "exists"), ("if", "exists")))
+    elif v == "delete":
+        target = name_at(rest, 1)[0] if rlow[:1] == ["from"] else None
+    else:
+        target = name_at(rest, 1 if rlow[:1] == ["only"] else 0)[0]
+    return verb, target
+
+
+def test_targets_match_token_rules(spark, sf_small):
+    log = read_table(spark, sf_small, "exec_log")
+    want = {}
+    for r in log.dropDuplicates(["id"]).collect():
+        if r.sql_code is None:
+            continue
+        for k, st in enumerate(py_statements(r.sql_code), start=1):
+            verb, target = verb_target(st)
+            schema = target.split(".")[0] if target and "." in target else None
+            table = target.split(".")[-1] if target else None
+            want[(r.id, k)] = (verb, schema, table)
+    got = {(r.log_id, r.statement_no): (r.verb, r.schema, r.table)
+           for r in querylog.log_statement_targets(log).collect()}
+    assert got == want
