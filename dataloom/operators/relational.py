@@ -103,6 +103,20 @@ def broadcast_bounded(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+MICROS_PER_DAY = 86_400_000_000
+
+
+def utc_date(c: ColumnOrName) -> Column:
+    """Calendar day (UTC) of a timestamp, independent of the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(c)) / F.lit(MICROS_PER_DAY)).cast("int"))
+
+
+def utc_day_end(day: ColumnOrName) -> Column:
+    """The timestamp 23:59:59 UTC of a date, independent of the session time zone."""
+    micros = F.unix_date(_col(day)).cast("bigint") * F.lit(MICROS_PER_DAY) + F.lit(MICROS_PER_DAY - 1_000_000)
+    return F.timestamp_micros(micros)
+
+
 def utc_timestamp(text: str) -> Column:
     """A timestamp literal read as UTC whatever the session time zone."""
     return F.lit(text.strip() + "+00:00").cast("timestamp")
