@@ -43,32 +43,14 @@ def _person_flags(memberships: DataFrame, exams: DataFrame, training: DataFrame)
                        F.when(active_train, F.col("person_id")).alias("trainee"))
 
 
-def _exact_counts(rows: DataFrame, keys: list[str], people: DataFrame, overall: bool) -> DataFrame:
-    agg = rows.groupBy(*keys).agg(
-        F.count_distinct("person_id").alias("imported_users"),
-        (F.count_distinct("examinee") + F.count_distinct("trainee")).alias("active_users"))
-    if overall:
-        # the overall row counts live persons of the register instead (a one-row aggregate, joined on a constant key)
-        live = (people.where(~F.col("person_deleted")).agg(F.count_distinct("person_id").alias("live_users"))
-                .withColumn("_one", F.lit(1)))
-        agg = (agg.withColumn("_one", F.lit(1)).join(live, "_one", "left")
-               .withColumn("imported_users", F.coalesce(F.col("live_users"), F.lit(0)))
-               .drop("live_users", "_one"))
-    return agg
-
-
 def _approx_report_counts(rows: DataFrame, people: DataFrame) -> DataFrame:
     """All three grains in one pass: each row is expanded to its three group keys."""
-    grains = F.array(*[F.struct(F.lit(g).alias("grain"),
-                                (F.col("company") if "company" in k else F.lit(None)).cast("bigint").alias("company"),
-                                (F.col("project") if "project" in k else F.lit(None)).cast("bigint").alias("project"))
-                       for g, k in GRAINS])
-    expanded = rows.select(F.explode(grains).alias("g"), "person_id", "examinee", "trainee")
-    gkey = F.concat_ws("|", F.col("g.grain"), F.col("g.company").cast("string"), F.col("g.project").cast("string"))
+    expanded = _grain_rows(rows)
+    gkey = F.concat_ws("|", F.col("grain"), F.col("company").cast("string"), F.col("project").cast("string"))
     expanded = expanded.withColumn("gkey", gkey)
     counts = approx_distinct_exact_small(expanded, ["gkey"],
                                          {"imported_users": "person_id", "e": "examinee", "t": "trainee"})
-    names = expanded.select("gkey", "g.grain", "g.company", "g.project").dropDuplicates(["gkey"])
+    names = expanded.select("gkey", "grain", "company", "project").dropDuplicates(["gkey"])
     live = approx_distinct_exact_small(people.where(~F.col("person_deleted")).withColumn("gkey", F.lit("overall")),
                                        ["gkey"], {"live_users": "person_id"})
     return (names.join(counts, "gkey").join(live, "gkey", "left")
@@ -78,16 +60,34 @@ def _approx_report_counts(rows: DataFrame, people: DataFrame) -> DataFrame:
                     (F.col("e") + F.col("t")).alias("active_users")))
 
 
+def _grain_rows(rows: DataFrame) -> DataFrame:
+    """Each membership row once per grain, keyed by (grain, company, project) with NULLs above the grain."""
+    grains = F.array(*[F.struct(F.lit(g).alias("grain"),
+                                (F.col("company") if "company" in k else F.lit(None)).cast("bigint").alias("company"),
+                                (F.col("project") if "project" in k else F.lit(None)).cast("bigint").alias("project"))
+                       for g, k in GRAINS])
+    return rows.select(F.explode(grains).alias("g"), "person_id", "examinee", "trainee").select(
+        "g.grain", "g.company", "g.project", "person_id", "examinee", "trainee")
+
+
 def _exact_report_counts(rows: DataFrame, people: DataFrame) -> DataFrame:
-    parts = []
-    for grain, keys in GRAINS:
-        agg = _exact_counts(rows, keys, people, grain == "overall")
-        parts.append(agg.select(
-            F.lit(grain).alias("grain"),
-            (F.col("company") if "company" in keys else F.lit(None)).cast("bigint").alias("company"),
-            (F.col("project") if "project" in keys else F.lit(None)).cast("bigint").alias("project"),
-            "imported_users", "active_users"))
-    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+    """Exact distinct counts for all grains in two aggregations: first one row per
+    (group, person) with its exam and training flags, then counts per group.  The
+    first is spread by person, so even the overall group is split across tasks."""
+    keys = ["grain", "company", "project"]
+    per_person = _grain_rows(rows).groupBy(*keys, "person_id").agg(
+        F.max(F.col("examinee").isNotNull()).alias("examined"),
+        F.max(F.col("trainee").isNotNull()).alias("trained"))
+    counts = per_person.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("imported_users"),
+        (F.count_if("examined") + F.count_if("trained")).alias("active_users"))
+    # the overall row counts live persons of the register instead (a one-row aggregate)
+    live = (people.where(~F.col("person_deleted")).select("person_id").distinct()
+            .agg(F.count(F.lit(1)).alias("live_users")).withColumn("grain", F.lit("overall")))
+    return (counts.join(live, "grain", "left")
+            .withColumn("imported_users", F.when(F.col("grain") == "overall", F.coalesce("live_users", F.lit(0)))
+                        .otherwise(F.col("imported_users")))
+            .drop("live_users"))
 
 
 def _report(memberships, people, exams, training, as_of: date, days: int, counts) -> DataFrame:
