@@ -43,19 +43,26 @@ def _person_flags(memberships: DataFrame, exams: DataFrame, training: DataFrame)
                        F.when(active_train, F.col("person_id")).alias("trainee"))
 
 
+def _text(c: str) -> F.Column:
+    return F.coalesce(F.col(c).cast("string"), F.lit(""))
+
+
 def _approx_report_counts(rows: DataFrame, people: DataFrame) -> DataFrame:
-    """All three grains in one pass: each row is expanded to its three group keys."""
+    """All three grains in one sketch pass, keyed by one string per group (NULL parts as empty text)."""
     expanded = _grain_rows(rows)
-    gkey = F.concat_ws("|", F.col("grain"), F.col("company").cast("string"), F.col("project").cast("string"))
-    expanded = expanded.withColumn("gkey", gkey)
+    expanded = expanded.withColumn("gkey", F.concat_ws("|", "grain", _text("company"), _text("project")))
     counts = approx_distinct_exact_small(expanded, ["gkey"],
                                          {"imported_users": "person_id", "e": "examinee", "t": "trainee"})
-    names = expanded.select("gkey", "grain", "company", "project").dropDuplicates(["gkey"])
-    live = approx_distinct_exact_small(people.where(~F.col("person_deleted")).withColumn("gkey", F.lit("overall")),
+    live = approx_distinct_exact_small(people.where(~F.col("person_deleted")).withColumn("gkey", F.lit("overall||")),
                                        ["gkey"], {"live_users": "person_id"})
-    return (names.join(counts, "gkey").join(live, "gkey", "left")
-            .select("grain", "company", "project",
-                    F.when(F.col("grain") == "overall", F.coalesce("live_users", F.lit(0)))
+    bits = F.split("gkey", r"\|", -1)
+
+    def number(i: int) -> F.Column:
+        return F.when(bits[i] != "", bits[i].cast("bigint"))
+
+    return (counts.join(live, "gkey", "left")
+            .select(bits[0].alias("grain"), number(1).alias("company"), number(2).alias("project"),
+                    F.when(bits[0] == "overall", F.coalesce("live_users", F.lit(0)))
                     .otherwise(F.col("imported_users")).alias("imported_users"),
                     (F.col("e") + F.col("t")).alias("active_users")))
 
