@@ -3,7 +3,7 @@
 Next to several job modules sit ``<name>.sql`` files: DuckDB statements of what
 a job returns over the same tables, written independently of the Spark plan
 (usually as ranking windows, correlated subqueries or sequential updates).
-The test suite compares each job with its statement; ``reference_sql`` loads
+The test suite compares each job with its statement; ``result_sql`` loads
 one with its building blocks filled in.
 """
 
@@ -34,7 +34,7 @@ def _priority_ctes() -> str:
     return fill[: fill.rindex("\nSELECT licence")]
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     """The DuckDB statement for job ``name`` with embedded statements expanded."""
     sql = _raw(name)
     for _ in range(5):
