@@ -111,9 +111,12 @@ def lineage_targets(blanked: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(blanked, F.lit(pattern), 1))
 
 
-def reject_reason(stmt: Column) -> Column:
-    """Why a statement's lineage cannot be mined reliably, or NULL."""
-    b = blank_literals(stmt)
+def reject_reason(stmt: Column, blanked: Column | None = None) -> Column:
+    """Why a statement's lineage cannot be mined reliably, or NULL.
+
+    ``blanked`` may pass the statement with literals already blanked.
+    """
+    b = blank_literals(stmt) if blanked is None else blanked
     quoted_name = r'(?i)\b(?:from|join|into|update|table)\s++"'
     comma_list = rf"(?is)\bfrom\s++{NAME}(?:\s++(?:as\s++)?(?!(?:where|join|on|left|right|inner|full|cross|group|order|limit|union|natural)\b){_ID})?\s*+,\s*+{NAME}"
     func_from = rf"(?is)\b(?:extract|substring|trim)\s*+\([^()]*?\bfrom\s++{QUALIFIED}"

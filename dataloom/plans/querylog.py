@@ -76,15 +76,18 @@ def log_statement_targets(log: DataFrame) -> DataFrame:
 
 
 def _with_reason(statements: DataFrame) -> DataFrame:
-    return statements.withColumn("error", sqltext.reject_reason(F.col("statement")))
+    """Adds ``_blanked`` (literals blanked, computed once) and the reject reason ``error``."""
+    blanked = statements.withColumn("_blanked", sqltext.blank_literals(F.col("statement")))
+    return blanked.withColumn("error", sqltext.reject_reason(F.col("statement"), F.col("_blanked")))
 
 
 def mined_statements(statements: DataFrame) -> DataFrame:
     """Accepted statements with their distinct sources and targets."""
-    b = sqltext.blank_literals(F.col("statement"))
+    b = F.col("_blanked")
     return (_with_reason(statements).where(F.col("error").isNull())
             .withColumn("sources", sqltext.lineage_sources(b))
-            .withColumn("targets", sqltext.lineage_targets(b)))
+            .withColumn("targets", sqltext.lineage_targets(b))
+            .drop("_blanked"))
 
 
 def lineage_edges_detail(statements: DataFrame) -> DataFrame:
