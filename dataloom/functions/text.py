@@ -86,3 +86,27 @@ def numeral_value(s) -> Column:
     return (F.when(s.rlike(r"^[0-9]+$"), s.try_cast("bigint"))
             .when((s != "") & s.rlike(CN_NUMERAL), chinese.cast("bigint"))
             .when(s == "零", F.lit(0).cast("bigint")))
+
+
+def float_text(x) -> Column:
+    """A double as the shortest text that reads back to it, written as Python writes floats:
+    plain digits with at least one decimal between 1e-4 and 1e16, else ``<mantissa>e<sign><2+ digits>``.
+
+    Java's own text switches to exponents below 1e-3 and from 1e7 on, so values
+    in those ranges are rewritten from the same digits (Java's digits, which
+    can differ from the shortest ones for a few subnormal numbers).
+    """
+    x = _c(x)
+    java = x.cast("string")
+    m = r"^(-?[0-9.]+)E(-?)([0-9]+)$"
+    mantissa = F.regexp_replace(F.regexp_extract(java, m, 1), r"\.0$", "")
+    digits = F.regexp_extract(java, m, 3)
+    exponent = F.concat(F.lit("e"), F.when(F.regexp_extract(java, m, 2) == "-", F.lit("-")).otherwise(F.lit("+")),
+                        F.when(F.length(digits) < 2, F.lpad(digits, 2, "0")).otherwise(digits))
+    plain = F.regexp_replace(x.cast("decimal(38,20)").cast("string"), "0+$", "")
+    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
+    ax = F.abs(x)
+    return (F.when(x.isNull(), F.lit(None).cast("string"))
+            .when(~java.contains("E"), java)
+            .when((ax >= 1e-4) & (ax < 1e16), plain)
+            .otherwise(F.concat(mantissa, exponent)))

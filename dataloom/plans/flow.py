@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from dataloom.functions.text import float_text
 from dataloom.operators.relational import desc_nulls_last, newest_per_key
 from dataloom.plans.querylog import log_runs, statement_targets, statements_detail
 from dataloom.session import ensure_checkpoint_dir
@@ -65,7 +66,7 @@ def job_flow_nodes(log: DataFrame) -> DataFrame:
     stage_nodes = stages.select(*_node(F.col("job"), F.col("node_key"), "stage", F.col("text"), is_group=True))
     staged = kept.where(F.col("step").isNotNull() & F.col("sql_code").isNotNull())
     group = F.concat(F.lit("stage:"), F.col("step"))
-    seconds = F.coalesce(F.col("seconds").cast("string"), F.lit("NULL"))
+    seconds = F.coalesce(float_text("seconds"), F.lit("NULL"))
     timing = staged.select(*_node(F.col("job"), F.concat(F.lit("time:"), F.col("id").cast("string")), "timing",
                                   F.concat(F.lit("0. 执行时间: "), seconds, F.lit("s")), group))
     stmts = statement_targets(statements_detail(staged))
