@@ -23,3 +23,15 @@ def test_matches_window_with_a_hot_key(spark):
     # the hot key is spread over several partitions
     parts = df.repartitionByRange(7, "k", "t", "id").where("k = 'hot'").select(F.spark_partition_id()).distinct()
     assert parts.count() > 1
+
+
+def test_newest_per_key_matches_ranking_window(spark):
+    from dataloom.operators.relational import desc_nulls_first, newest_per_key
+
+    rng = random.Random(3)
+    rows = [(rng.choice(["hot"] * 5 + ["a", "b", "c"]), rng.choice([None, 1, 2, 3, 4]), i, f"p{i}") for i in range(500)]
+    df = spark.createDataFrame(rows, "k string, t int, id int, payload string")
+    got = newest_per_key(df, ["k"], [*desc_nulls_first("t"), F.col("id")], payload=["t", "id", "payload"])
+    w = Window.partitionBy("k").orderBy(F.col("t").desc_nulls_first(), F.col("id").desc())
+    want = df.withColumn("rn", F.row_number().over(w)).where("rn = 1").select("k", "t", "id", "payload")
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
