@@ -9,6 +9,8 @@ from datetime import datetime, timedelta
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from dataloom.plans import documents, flow, monitor
 from dataloom.sources.tables import read_table
 
@@ -95,3 +97,25 @@ def test_segments_keep_all_text_of_pages_without_permit_numbers(spark, sf_small)
         if re.search(r"。[0-9]{15}", text):
             continue
         assert "".join(t for _, t in sorted(segs[key])) == text.replace("\n", "")
+
+
+def _shuffled(df, n):
+    return df.repartition(n).sortWithinPartitions(F.rand(11))
+
+
+def test_jobs_ignore_input_partitioning(spark, sf_small):
+    from dataloom.plans import approvals, linkage, querylog
+
+    t = {n: read_table(spark, sf_small, n) for n in
+         ["approval_items", "approval_events", "item_defs", "approval_stages", "permits", "code_sources",
+          "registry", "exec_log"]}
+    jobs = [
+        lambda d: approvals.latest_status(d["approval_items"], d["approval_events"], d["item_defs"],
+                                          d["approval_stages"]),
+        lambda d: approvals.status_transitions(d["approval_events"]),
+        lambda d: linkage.link_records(d["permits"], d["code_sources"], d["registry"]),
+        lambda d: querylog.log_lineage_edges(d["exec_log"]),
+    ]
+    shuffled = {n: _shuffled(df, 5) for n, df in t.items()}
+    for job in jobs:
+        assert sorted(map(tuple, job(t).collect()), key=str) == sorted(map(tuple, job(shuffled).collect()), key=str)
