@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom.functions.text import code_prefix, strip_nonword
-from dataloom.session import ensure_checkpoint_dir
+from dataloom.session import materialize
 from dataloom.sources.store import replace_table, store_root
 from dataloom.sources.tables import read_table
 
@@ -203,8 +203,7 @@ def link_records(permits: DataFrame, sources: DataFrame, registry: DataFrame) ->
     filled = fill_by_priority(permits, sources, with_rule=True)
     # the name rules read the filled rows twice (distinct signatures, then the join back):
     # checkpoint them once to the shared checkpoint folder instead of filling twice
-    ensure_checkpoint_dir(permits.sparkSession)
-    allrows = append_manual_matches(filled, permits, sources).checkpoint()
+    allrows = materialize(append_manual_matches(filled, permits, sources), "linked-filled")
     return match_by_name(allrows, registry, PERMIT_COLUMNS + ["auto_rule"])
 
 
