@@ -25,7 +25,7 @@ def _data_root() -> str:
 def spark():
     from dataloom.session import build_session
 
-    session = build_session("local[4]", app="dataloom-tests", shuffle_partitions=4)
+    session = build_session("local[*]", app="dataloom-tests", shuffle_partitions=8)
     yield session
     session.stop()
 
