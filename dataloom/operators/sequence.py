@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from dataloom.session import ensure_checkpoint_dir
+from dataloom.session import materialize
 
 
 def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence[str],
@@ -32,12 +32,11 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence
     ranged = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id())
     w = Window.partitionBy("_part").orderBy(key, *order)
     # range bounds come from sampling, which depends on row order after a shuffle: the
-    # partitioned rows are checkpointed once so both uses below see the same partitions
-    ensure_checkpoint_dir(df.sparkSession)
-    local = ranged.select(
+    # partitioned rows are written once so both uses below see the same partitions
+    local = materialize(ranged.select(
         "*", F.lag(key).over(w).alias("_prev_key"),
         *[F.lag(c).over(w).alias(f"_local_{c}") for c in carry],
-        (F.row_number().over(w) == 1).alias("_part_first")).checkpoint()
+        (F.row_number().over(w) == 1).alias("_part_first")), "previous-rows")
     last = F.max(F.struct(F.col(key).alias("k"), *[F.col(o) for o in order],
                           *[F.col(c).alias(f"v_{c}") for c in carry])).alias("last")
     bounds = local.groupBy("_part").agg(last)

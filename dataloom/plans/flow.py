@@ -21,7 +21,7 @@ from pyspark.sql.window import Window
 from dataloom.functions.text import float_text
 from dataloom.operators.relational import desc_nulls_last, newest_per_key
 from dataloom.plans.querylog import log_runs, statement_targets, statements_detail
-from dataloom.session import ensure_checkpoint_dir
+from dataloom.session import materialize
 from dataloom.sources.store import store_root, write_version
 from dataloom.sources.tables import read_table
 
@@ -56,9 +56,8 @@ def _node(job, key, kind, text, group=None, is_group=False, tip=None):
 
 
 def job_flow_nodes(log: DataFrame) -> DataFrame:
-    # the kept runs (one per work item) feed five node kinds: materialise them once
-    ensure_checkpoint_dir(log.sparkSession)
-    kept = kept_runs(log).checkpoint()
+    # the kept runs (one per work item) feed five node kinds: write them once to the checkpoint folder
+    kept = materialize(kept_runs(log), "flow-kept-runs")
     stages = _stages(kept)
     jobs = stages.select("job").distinct()
     start = jobs.select(*_node(F.col("job"), F.lit("start"), "start", F.lit("Start")))
