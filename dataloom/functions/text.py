@@ -93,8 +93,9 @@ def float_text(x) -> Column:
     plain digits with at least one decimal between 1e-4 and 1e16, else ``<mantissa>e<sign><2+ digits>``.
 
     Java's own text switches to exponents below 1e-3 and from 1e7 on, so values
-    in those ranges are rewritten from the same digits (Java's digits, which
-    can differ from the shortest ones for a few subnormal numbers).
+    in those ranges are rewritten from the same digits.  The digits are Java's:
+    on this JDK a value needing 16-17 significant digits can get one digit more
+    than the shortest form.
     """
     x = _c(x)
     java = x.cast("string")
