@@ -1,0 +1,56 @@
+"""Connected components of a graph given as a table of links."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from dataloom.session import materialize
+
+
+def _forest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Reduce one task's links to a star around the smallest node of each piece."""
+    parent: dict[int, int] = {}
+
+    def root(x: int) -> int:
+        while parent.setdefault(x, x) != x:
+            parent[x] = x = parent[parent[x]]
+        return x
+
+    for batch in batches:
+        for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+    nodes = [x for x in parent if root(x) != x]
+    yield pd.DataFrame({"a": nodes, "b": [root(x) for x in nodes]}, dtype="int64")
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``node, root`` for every node of ``links`` (``a``, ``b``: longs) but the roots themselves.
+
+    ``root`` is the smallest node of the component.  Links are first reduced inside
+    their tasks, then stars are merged in rounds (each node hands its larger, then its
+    smaller neighbours to its smallest one) until nothing moves.  The number of links
+    never grows, so each round costs one pass over them; a node with very many
+    neighbours is reduced to its minimum before the shuffle.
+    """
+    edges = materialize(links.where("a <> b").mapInPandas(_forest, "a long, b long"), "components")
+    state = None
+    while True:
+        both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        larger = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
+                  .where("a <> b").distinct())
+        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        smaller = (larger.join(least, "a")
+                   .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
+                                             F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+                   .select("e.*").where("a <> b").distinct())
+        edges = materialize(smaller, "components")
+        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state:
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        state = now
