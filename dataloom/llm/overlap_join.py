@@ -9,13 +9,16 @@ link between groups and lists no pairs within one:
 2. Each node announces the first shingles of its set in that order, as many as it
    could miss in a similar set plus one, so two similar nodes announce a common one.
    All holders of an announced shingle are sent to its smallest holder, the *hub*.
-3. Each node is compared with its hubs.  That settles whole groups of copies with
+3. *Profiles*, small histograms of the sets, bound the overlap of two nodes from above.
+   A node that can't be similar to any other at its hub leaves it, so that documents
+   which only share a passage go no further.
+4. Each node is compared with its hubs.  That settles whole groups of copies with
    one comparison a member.
-4. For the nodes that their hub didn't settle, a T-occurrence search over the hub's
+5. For the nodes that their hub didn't settle, a T-occurrence search over the hub's
    inverted lists finds partners: short lists are heap-merged, long ones only probed by
    binary search for nodes that can still reach the needed overlap (DivideSkip).
    Large hubs are searched in blocks.
-5. Links are joined to groups by connected components.
+6. Links are joined to groups by connected components.
 
 Ordering by frequency only affects the cost, never the result.
 """
@@ -69,6 +72,41 @@ def announced(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray, perc
     return shingles[np.argsort(rank, kind="stable")[:length]]
 
 
+def profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each range of hashes; one to two shingles a range on average."""
+    bits = max(0, (len(shingles) - 1).bit_length() - 1)
+    ranges = (shingles >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
+    return np.minimum(np.bincount(ranges, minlength=1 << bits), 65535).astype("<u2").tobytes()
+
+
+def _halved(profiles: np.ndarray) -> np.ndarray:
+    """The same profiles over ranges twice as wide."""
+    return profiles[:, ::2] + profiles[:, 1::2]
+
+
+def plausible(profiles: list[np.ndarray], percent: int = PERCENT) -> np.ndarray:
+    """Which sets could be similar to another one, judged by their profiles.
+
+    The smaller count of each range, summed, is at least the intersection.  Nothing
+    similar is missed.
+    """
+    found = np.zeros(len(profiles), dtype=bool)
+    width = np.array([len(p) for p in profiles])
+    for n in np.unique(width).tolist():
+        own, wider = np.flatnonzero(width == n), np.flatnonzero(width == 2 * n)
+        at = np.concatenate((own, wider))
+        table = np.stack([profiles[i] for i in own])
+        if len(wider):
+            table = np.concatenate((table, _halved(np.stack([profiles[i] for i in wider]))))
+        size = table.sum(axis=1, dtype=np.int64)
+        for i in range(len(own)):
+            shared = np.minimum(table[i + 1:], table[i]).sum(axis=1, dtype=np.int64)
+            near = (100 + percent) * shared >= percent * (size[i + 1:] + size[i])
+            found[at[i + 1:][near]] = True
+            found[own[i]] |= near.any()
+    return found
+
+
 def _describe(width: int):
     """Per document its node and set size; per task the shingles it saw in several nodes."""
 
@@ -81,15 +119,18 @@ def _describe(width: int):
             values, n = np.unique(np.concatenate(held), return_counts=True)
             values, n = values[n > 1], n[n > 1]
             empty = pa.nulls(len(values), pa.int64())
-            return _table(doc_id=empty, n_shingles=empty, node=empty, shingle=values.view(np.int64), n_nodes=n)
+            return _table(doc_id=empty, n_shingles=empty, node=empty, profile=pa.nulls(len(values), pa.binary()),
+                          shingle=values.view(np.int64), n_nodes=n)
 
         for batch in batches:
-            sizes, nodes = [], []
+            sizes, nodes, profiles = [], [], []
             for shingles in shingle_sets(batch.column("text"), width):
                 sizes.append(len(shingles))
                 nodes.append(set_key(shingles) if len(shingles) else None)
+                profiles.append(None)
                 if len(shingles) and nodes[-1] not in seen:
                     seen.add(nodes[-1])
+                    profiles[-1] = profile(shingles)
                     held.append(shingles)
                     size += len(shingles)
                     if size > GATHERED:
@@ -97,7 +138,8 @@ def _describe(width: int):
                         held, size = [], 0
             empty = pa.nulls(len(sizes), pa.int64())
             yield _table(doc_id=batch.column("doc_id"), n_shingles=pa.array(sizes, pa.int64()),
-                         node=pa.array(nodes, pa.int64()), shingle=empty, n_nodes=empty)
+                         node=pa.array(nodes, pa.int64()), profile=pa.array(profiles, pa.binary()),
+                         shingle=empty, n_nodes=empty)
         if held:
             yield counted()
 
@@ -224,6 +266,32 @@ def _groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, list[dict]]]:
         yield key, rows
 
 
+def _leave_hubs(percent: int):
+    """Drop the nodes of each block that can't be similar to their hub or another node of the block.
+
+    Where a hub has several blocks, only the whole of them could tell; then all stay.
+    """
+
+    def run(batches: Batches) -> Batches:
+        for (hub, _), rows in _groups(batches, "hub", "block"):
+            stay = np.ones(len(rows), dtype=bool)
+            if rows[0]["blocks"] == 1:
+                stay = plausible([np.frombuffer(r["profile"], "<u2") for r in rows], percent)
+            nodes = [r["node"] for r, x in zip(rows, stay) if x and r["node"] != hub]
+            if nodes:
+                yield _table(hub=pa.array([hub] * len(nodes), pa.int64()), node=pa.array(nodes, pa.int64()))
+
+    return run
+
+
+def _in_blocks(pairs: DataFrame) -> DataFrame:
+    """``hub, blocks, node, block``: a hub's nodes dealt to blocks of bounded size, the hub itself in each."""
+    blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
+    return (pairs.join(blocks, "hub").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+            .unionByName(blocks.select("hub", F.col("hub").alias("node"), "blocks",
+                                       F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))))
+
+
 def _link_with_hub(percent: int):
     """Compare a block's nodes with their hub; search partners for the rest.
 
@@ -272,11 +340,7 @@ def _search_block(percent: int):
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between nodes that share a hub, enough of them to connect every similar pair."""
-    blocks = pairs.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("blocks"))
-    members = (pairs.join(blocks, "hub")
-               .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-               .unionByName(blocks.select("hub", F.col("hub").alias("node"), "blocks",
-                                          F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))))
+    members = _in_blocks(pairs)
     rows = members.join(sets, "node")
     found = materialize(rows.repartition("hub", "block").sortWithinPartitions("hub", "block")
                         .mapInArrow(_link_with_hub(percent), LINK + ", open boolean"), "links")
@@ -284,7 +348,7 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     still = found.where("open").select(F.col("a").alias("hub"), F.col("b").alias("node"))
     parts = still.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK_NODES).cast("int").alias("parts"))
     spread = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    queries = (still.join(parts, "hub").join(blocks, "hub")
+    queries = (still.join(parts, "hub").join(members.where("node = hub").select("hub", "blocks").distinct(), "hub")
                .withColumn("part", F.pmod(F.xxhash64("node", F.lit(1)), F.col("parts")).cast("int"))
                .select("hub", "node", "part", spread("blocks").alias("block"), F.lit(True).alias("query")))
     index = (members.where("node <> hub").join(parts, "hub")
@@ -305,7 +369,7 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     seen = materialize(texts.mapInArrow(
-        _describe(width), "doc_id long, n_shingles long, node long, shingle long, n_nodes long"), "shingle_sets")
+        _describe(width), "doc_id long, n_shingles long, node long, profile binary, shingle long, n_nodes long"), "shingle_sets")
     rows = seen.where("n_shingles is not null").select("doc_id", "n_shingles", "node")
     common = (seen.where("shingle is not null").groupBy("shingle").agg(F.sum("n_nodes").alias("n"))
               .where(F.col("n") > COMMON_FROM).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toPandas())
@@ -314,9 +378,14 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
     sent = spark.sparkContext.broadcast((values[order], common["n"].to_numpy(np.int64)[order]))
 
     buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    pairs = materialize(
+    together = (
         texts.mapInArrow(_announce(width, percent, sent, buckets), "bucket int, shingles binary, nodes binary")
-        .groupBy("bucket").applyInArrow(_hubs, "hub long, node long").distinct(), "hubs")
+        .groupBy("bucket").applyInArrow(_hubs, "hub long, node long").distinct())
+    profiles = seen.where("profile is not null").groupBy("node").agg(F.max("profile").alias("profile"))
+    pairs = materialize(
+        _in_blocks(materialize(together, "hubs")).join(profiles, "node")
+        .repartition("hub", "block").sortWithinPartitions("hub", "block")
+        .mapInArrow(_leave_hubs(percent), "hub long, node long"), "hubs")
     wanted = pairs.select("node").unionByName(pairs.select(F.col("hub").alias("node"))).distinct()
     stand_ins = rows.join(wanted, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     match = F.col("t.doc_id").eqNullSafe(F.col("s.doc_id"))
