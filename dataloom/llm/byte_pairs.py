@@ -27,7 +27,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 #: the split pattern published with the rank file; no token crosses its matches
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: pieces of text whose tokens a task remembers, and the longest of them
-REMEMBERED, REMEMBERED_CHARS = 300_000, 40
+REMEMBERED, REMEMBERED_CHARS = 500_000, 40
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -45,7 +45,7 @@ class Vocabulary:
         self.token = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.token[rank] = token
-        self.known: dict[tuple[bytes, bytes], bool] = {(b"", b""): False}
+        self.known: dict[int, bool] = {}
         self.edges = lru_cache(None)(self._edges)
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes] | None:
@@ -80,7 +80,7 @@ class Vocabulary:
         the second can merge before either is merged into its own token.  Of equal ranks,
         the left one goes first.
         """
-        key = (before, token)
+        key = self.ranks.get(before, -1) * len(self.token) + self.ranks[token]
         if (answer := self.known.get(key)) is None:
             left, right = self.edges(before) if before else ((), ()), self.edges(token)
             answer = right is not None
@@ -97,26 +97,38 @@ class Vocabulary:
         return answer
 
 
+    def last_token(self, piece: bytes, last: list[bytes]) -> bytes:
+        """The last token of the next prefix, given the last tokens of all shorter ones."""
+        ranks, fits, end = self.ranks, self.fits, len(last)
+        for start in range(max(0, end - self.longest), end):
+            token = piece[start:end]
+            if token in ranks and fits(last[start], token):
+                return token
+        raise ValueError(f"no token of the vocabulary ends at byte {end}")
+
+    def ids(self, piece: bytes, last: list[bytes]) -> list[int]:
+        """The ids of a whole piece, read backwards from its last token."""
+        if piece in self.ranks:
+            return [self.ranks[piece]]
+        out, end = [], len(piece)
+        while end:
+            out.append(self.ranks[last[end]])
+            end -= len(last[end])
+        return out[::-1]
+
+
 class PrefixTable:
-    """A piece of text with the last token of each of its prefixes."""
+    """A piece of text with the last token of each of its prefixes, for text that changes."""
 
     def __init__(self, vocabulary: Vocabulary, piece: bytes = b"") -> None:
         self.vocabulary, self.piece, self.last = vocabulary, b"", [b""]
         self.append(piece)
 
-    def _last_token(self, end: int) -> bytes:
-        piece, last, ranks, fits = self.piece, self.last, self.vocabulary.ranks, self.vocabulary.fits
-        for start in range(max(0, end - self.vocabulary.longest), end):
-            token = piece[start:end]
-            if token in ranks and fits(last[start], token):
-                return token
-        raise ValueError(f"no token of the vocabulary ends at byte {end}")
-
     def append(self, more: bytes) -> None:
         """Add bytes at the end; what is there keeps its entries."""
         self.piece += more
-        for end in range(len(self.last), len(self.piece) + 1):
-            self.last.append(self._last_token(end))
+        while len(self.last) <= len(self.piece):
+            self.last.append(self.vocabulary.last_token(self.piece, self.last))
 
     def replace(self, start: int, stop: int, new: bytes) -> int:
         """Put ``new`` in place of the bytes ``start:stop``; returns how many prefixes were looked at.
@@ -128,10 +140,9 @@ class PrefixTable:
         tail = self.last[stop + 1:]
         self.piece = self.piece[:start] + new + self.piece[stop:]
         del self.last[start + 1:]
-        same = 0
-        first_old = start + len(new) + 1
+        same, first_old = 0, start + len(new) + 1
         for end in range(start + 1, len(self.piece) + 1):
-            self.last.append(self._last_token(end))
+            self.last.append(self.vocabulary.last_token(self.piece, self.last))
             same = same + 1 if end >= first_old and self.last[end] == tail[end - first_old] else 0
             if same > self.vocabulary.longest:
                 self.last += tail[end - first_old + 1:]
@@ -139,14 +150,24 @@ class PrefixTable:
         return len(self.piece) - start
 
     def tokens(self) -> list[int]:
-        """The ids of the whole piece, read backwards from its last token."""
-        if self.piece in self.vocabulary.ranks:
-            return [self.vocabulary.ranks[self.piece]]
-        out, end = [], len(self.piece)
-        while end:
-            out.append(self.vocabulary.ranks[self.last[end]])
-            end -= len(self.last[end])
-        return out[::-1]
+        return self.vocabulary.ids(self.piece, self.last)
+
+
+class LastTokens(dict):
+    """The last token of byte prefixes, found when first asked for; words share many of them."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        super().__init__({b"": b""})
+        self.ranks, self.fits, self.longest = vocabulary.ranks, vocabulary.fits, vocabulary.longest
+
+    def __missing__(self, prefix: bytes) -> bytes:
+        ranks, fits = self.ranks, self.fits
+        for start in range(max(0, len(prefix) - self.longest), len(prefix)):
+            token = prefix[start:]
+            if token in ranks and fits(self[prefix[:start]], token):
+                self[prefix] = token
+                return token
+        raise ValueError(f"no token of the vocabulary ends {prefix!r}")
 
 
 class Encoder(dict):
@@ -155,14 +176,26 @@ class Encoder(dict):
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.vocabulary = Vocabulary(ranks)
+        self.last = LastTokens(self.vocabulary)
         self.pieces = regex.compile(PATTERN).findall
 
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(PrefixTable(self.vocabulary, piece.encode()).tokens(), dtype="<u4").tobytes()
-        if len(piece) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = packed
+    def __missing__(self, text: str) -> bytes:
+        piece, ranks = text.encode(), self.vocabulary.ranks
+        if len(text) > REMEMBERED_CHARS:
+            return np.array(PrefixTable(self.vocabulary, piece).tokens(), dtype="<u4").tobytes()
+        if len(self) >= REMEMBERED:
+            self.clear()
+        if len(self.last) >= REMEMBERED:
+            self.last = LastTokens(self.vocabulary)
+        if piece in ranks:
+            packed = ranks[piece].to_bytes(4, "little")
+        else:
+            packed = b""
+            while piece:
+                token = self.last[piece]
+                packed = ranks[token].to_bytes(4, "little") + packed
+                piece = piece[:-len(token)]
+        self[text] = packed
         return packed
 
     def encode(self, text: str | None) -> bytes:
