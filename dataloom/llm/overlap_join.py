@@ -12,9 +12,9 @@ link between groups and lists no pairs within one:
 3. *Profiles*, small histograms of the sets, bound the overlap of two nodes from above.
    A node that can't be similar to any other at its hub leaves it, so that documents
    which only share a passage go no further.
-4. Each node is compared with its hubs.  That settles whole groups of copies with
+4. Each node is compared with its hubs.  That connects whole groups of copies with
    one comparison a member.
-5. For the nodes that their hub didn't settle, a T-occurrence search over the hub's
+5. For the nodes not connected with their hub, a T-occurrence search over the hub's
    inverted lists finds partners: short lists are heap-merged, long ones only probed by
    binary search for nodes that can still reach the needed overlap (DivideSkip).
    Large hubs are searched in blocks.
@@ -292,28 +292,49 @@ def _in_blocks(pairs: DataFrame) -> DataFrame:
                                        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))))
 
 
-def _link_with_hub(percent: int):
-    """Compare a block's nodes with their hub; search partners for the rest.
+def connect(hub: int, sets: dict[int, np.ndarray], percent: int) -> tuple[list[tuple[int, int]], list[int]]:
+    """Links that connect the similar ones among ``sets``, and the nodes not connected with the hub.
 
-    Where a hub has several blocks, the rest is handed on (``open``).
+    Nodes are first compared with the hub.  Of the others, one after the other is searched
+    for partners until each is searched or connected with the hub: a link between two
+    nodes that are both connected with it adds nothing.
     """
+    nodes = list(sets)
+    group = {node: node for node in nodes}
+
+    def root(x: int) -> int:
+        while group[x] != x:
+            group[x] = x = group[group[x]]
+        return x
+
+    links = []
+    centre = sets[hub]
+    for node, s in sets.items():
+        shared = int((centre[np.minimum(np.searchsorted(centre, s), len(centre) - 1)] == s).sum())
+        if node != hub and shared >= needed_overlap(len(s), len(centre), percent):
+            links.append((hub, node))
+            group[node] = hub
+    left = [node for node in nodes if group[node] != hub]
+    if len(left) > 1 or left and links:
+        index = InvertedLists(list(sets.values()))
+        for node in left:
+            if root(node) != root(hub):
+                for i in index.search(sets[node], percent):
+                    if (a := root(node)) != (b := root(nodes[i])):
+                        links.append((node, nodes[i]))
+                        group[a] = b
+    return links, [node for node in left if root(node) != root(hub)]
+
+
+def _link_with_hub(percent: int):
+    """Links in each block.  Where a hub has several blocks, nodes not connected with it are handed on (``open``)."""
 
     def run(batches: Batches) -> Batches:
         for (hub, _), rows in _groups(batches, "hub", "block"):
-            sets = {r["node"]: np.frombuffer(r["shingles"], np.uint64) for r in rows}
-            centre = sets.pop(hub)
-            linked, left = [], []
-            for node, s in sets.items():
-                shared = int((centre[np.minimum(np.searchsorted(centre, s), len(centre) - 1)] == s).sum())
-                (linked if shared >= needed_overlap(len(s), len(centre), percent) else left).append(node)
-            pairs = [(hub, node, False) for node in linked]
-            if left and rows[0]["blocks"] > 1:
+            links, left = connect(hub, {r["node"]: np.frombuffer(r["shingles"], np.uint64) for r in rows}, percent)
+            pairs = [(a, b, False) for a, b in links]
+            if rows[0]["blocks"] > 1:
                 pairs += [(hub, node, True) for node in left]
-            elif left and len(sets) > 1:
-                nodes = list(sets)
-                index = InvertedLists(list(sets.values()))
-                pairs += [(node, nodes[i], False) for node in left for i in index.search(sets[node], percent)
-                          if nodes[i] != node]
             if pairs:
                 a, b, rest = zip(*pairs)
                 yield _table(a=pa.array(a, pa.int64()), b=pa.array(b, pa.int64()), open=pa.array(rest, pa.bool_()))
