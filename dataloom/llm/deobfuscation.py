@@ -264,6 +264,19 @@ def fitted_model(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit(sample, trigram_counts(corpus_words(documents)))
 
 
+def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``documents`` that score below the threshold, with all their columns."""
+    sent = documents.sparkSession.sparkContext.broadcast(fitted_model(documents, labels))
+
+    @F.pandas_udf("double")
+    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        fitted = sent.value
+        for batch in texts:
+            yield pd.Series(np.interp([fitted.found(t)[1] for t in batch], *fitted.steps))
+
+    return documents.where(score(F.col("text").cast("string")) < THRESHOLD)
+
+
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """Fit on labelled documents outside the held-out fold, then score every document.
 

@@ -101,7 +101,8 @@ def judged(documents: DataFrame, rules: list[Rule] | None = None) -> DataFrame:
     repeated windows) are rejected before any rule.  Repeated rows are judged alike;
     other columns are ignored.
     """
-    sample = materialize(measured(documents.limit(SAMPLE_ROWS)), "rule_sample")
+    texts = materialize(documents.select("doc_id", "text").limit(SAMPLE_ROWS), "rule_sample")
+    sample = materialize(measured(texts), "rule_sample")
     verdict = F.when(F.col("base_failed"), F.lit("base"))
     for rule in ordered_rules(sample, default_rules() if rules is None else rules):
         verdict = verdict.when(rule.rejects, F.lit(rule.name))
