@@ -21,9 +21,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without later copies of repeated lines; those that were nothing else go."""
-    cut = line_runs.without_later_copies(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
+    cut = line_runs.without_later_copies(docs, removed="__removed")
+    cut = cut.where((F.col("__removed") == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
+        n_chars = F.when(F.col("__removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
         cut = cut.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)
 

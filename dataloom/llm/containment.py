@@ -77,9 +77,10 @@ def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``documents`` that hold no item of ``benchmark``, with all their columns."""
-    found = contained_items(documents, benchmark).select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("key"))
-    return documents.join(found, same, "left_anti")
+    found = contained_items(documents, benchmark).select("doc_id", "text_key").distinct()
+    same = (F.col("d.doc_id").eqNullSafe(F.col("f.doc_id"))
+            & (F.xxhash64(F.col("d.text").cast("string")) == F.col("f.text_key")))
+    return documents.alias("d").join(found.alias("f"), same, "left_anti")
 
 
 def run_contained_items(spark: SparkSession, folder: str) -> DataFrame:

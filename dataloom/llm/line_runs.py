@@ -119,22 +119,21 @@ def without_lines(text: Column, spans: Column) -> Column:
     return let(F.split(text, "\n"), kept)
 
 
-def without_later_copies(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``documents`` with later copies of repeated runs cut from ``text``, and ``n_removed`` lines.
+def without_later_copies(documents: DataFrame, least_words: int = LEAST_WORDS, removed: str = "n_removed") -> DataFrame:
+    """``documents`` with later copies of repeated runs cut from ``text``, and the number of lines ``removed``.
 
     Every row stays, with all its columns; a text that is a copy from end to end becomes
     empty.  Null texts stay null.
     """
-    copies = later_copies(documents, least_words)
-    spans = (copies.distinct().groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key"))
+    spans = (later_copies(documents, least_words).distinct().groupBy("doc_id", "text_key")
              .agg(F.collect_list(F.struct("start", "stop")).alias("spans")))
-    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.xxhash64(F.col("text").cast("string")) == F.col("key"))
-    joined = documents.join(spans, same, "left")
-    text = F.col("text").cast("string")
-    gone = F.size(F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["stop"] - 1)))))
-    return (joined.withColumn("n_removed", F.when(F.col("spans").isNull(), 0).otherwise(gone))
-            .withColumn("text", F.when(F.col("spans").isNull(), text).otherwise(without_lines(text, F.col("spans"))))
-            .select(*documents.columns, "n_removed"))
+    text, found = F.col("d.text").cast("string"), F.col("s.spans")
+    same = F.col("d.doc_id").eqNullSafe(F.col("s.doc_id")) & (F.xxhash64(text) == F.col("s.text_key"))
+    gone = F.size(F.array_distinct(F.flatten(F.transform(found, lambda s: F.sequence(s["start"], s["stop"] - 1)))))
+    cut = F.when(found.isNull(), text).otherwise(without_lines(text, found)).alias("text")
+    columns = [cut if c == "text" else F.col(f"d.`{c}`") for c in documents.columns if c != removed]
+    return (documents.alias("d").join(spans.alias("s"), same, "left")
+            .select(*columns, F.when(found.isNull(), 0).otherwise(gone).alias(removed)))
 
 
 def run_without_later_copies(spark: SparkSession, folder: str) -> DataFrame:

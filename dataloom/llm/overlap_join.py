@@ -48,6 +48,9 @@ BLOCK_NODES = 1000
 #: shingles gathered in a task before they are packed or counted
 GATHERED = 4_000_000
 
+#: a column that no table of documents has
+KEY = "__text_key"
+
 LINK = "a long, b long"
 Batches = Iterator[pa.RecordBatch]
 
@@ -119,7 +122,7 @@ def _describe(width: int):
             values, n = np.unique(np.concatenate(held), return_counts=True)
             values, n = values[n > 1], n[n > 1]
             empty = pa.nulls(len(values), pa.int64())
-            return _table(doc_id=empty, n_shingles=empty, node=empty, profile=pa.nulls(len(values), pa.binary()),
+            return _table(doc_id=empty, text_key=empty, n_shingles=empty, node=empty, profile=pa.nulls(len(values), pa.binary()),
                           shingle=values.view(np.int64), n_nodes=n)
 
         for batch in batches:
@@ -137,7 +140,7 @@ def _describe(width: int):
                         yield counted()
                         held, size = [], 0
             empty = pa.nulls(len(sizes), pa.int64())
-            yield _table(doc_id=batch.column("doc_id"), n_shingles=pa.array(sizes, pa.int64()),
+            yield _table(doc_id=batch.column("doc_id"), text_key=batch.column("text_key"), n_shingles=pa.array(sizes, pa.int64()),
                          node=pa.array(nodes, pa.int64()), profile=pa.array(profiles, pa.binary()),
                          shingle=empty, n_nodes=empty)
         if held:
@@ -379,19 +382,14 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return found.where("not open").select("a", "b").unionByName(more)
 
 
-def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for each row of ``documents`` (``doc_id`` long, ``text``).
-
-    ``component_id`` is the smallest ``doc_id`` of the row's group.  Rows without words
-    (null, empty or blank text) have no shingles and are groups of their own.  Repeated
-    rows stay and fall into one group; rows without a ``doc_id`` take part, but give no
-    group its id unless all its rows lack one.  Other columns are ignored.
-    """
+def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, text_key, n_shingles, root`` for each row; ``root`` is the group's key, null without words."""
     spark = documents.sparkSession
-    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                             F.xxhash64(F.col("text").cast("string")).alias("text_key"))
     seen = materialize(texts.mapInArrow(
-        _describe(width), "doc_id long, n_shingles long, node long, profile binary, shingle long, n_nodes long"), "shingle_sets")
-    rows = seen.where("n_shingles is not null").select("doc_id", "n_shingles", "node")
+        _describe(width), "doc_id long, text_key long, n_shingles long, node long, profile binary, shingle long, n_nodes long"), "shingle_sets")
+    rows = seen.where("n_shingles is not null").select("doc_id", "text_key", "n_shingles", "node")
     common = (seen.where("shingle is not null").groupBy("shingle").agg(F.sum("n_nodes").alias("n"))
               .where(F.col("n") > COMMON_FROM).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toPandas())
     values = common["shingle"].to_numpy(np.int64).view(np.uint64)
@@ -414,21 +412,42 @@ def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERC
                        .mapInArrow(_sets(width), "node long, shingles binary").dropDuplicates(["node"]), "node_sets")
 
     roots = connected_components(_links(pairs, sets, percent))
-    nodes = (rows.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
-             .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    groups = nodes.groupBy("root").agg(F.min("least").alias("component_id"))
-    return (rows.join(nodes.join(groups, "root").select("node", "component_id"), "node", "left")
+    return (rows.join(roots, "node", "left")
+            .select("doc_id", "text_key", "n_shingles", F.coalesce("root", "node").alias("root")))
+
+
+def similar_groups(documents: DataFrame, width: int = WIDTH, percent: int = PERCENT) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for each row of ``documents`` (``doc_id`` long, ``text``).
+
+    ``component_id`` is the smallest ``doc_id`` of the row's group.  Rows without words
+    (null, empty or blank text) have no shingles and are groups of their own.  Repeated
+    rows stay and fall into one group; rows without a ``doc_id`` take part, but give no
+    group its id unless all its rows lack one.  Other columns are ignored.
+    """
+    rows = materialize(_grouped(documents, width, percent), "groups")
+    groups = rows.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    return (rows.join(groups, "root", "left")
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
-    """``documents`` with one row of each group of near-duplicates: the one with the smallest id.
+    """``documents`` with one row of each group of near-duplicates, with all its columns.
 
-    Rows without words are groups of their own and stay, as do all columns.
+    The row with the smallest ``doc_id`` stays, rows without one coming last.  Rows without
+    words are groups of their own and stay.
     """
-    groups = similar_groups(documents).where("n_shingles > 0 and (doc_id <> component_id)").select("doc_id").distinct()
-    kept = documents.join(groups, "doc_id", "left_anti")
-    return kept.dropDuplicates(["doc_id", "text"])
+    rows = materialize(_grouped(documents, WIDTH, PERCENT), "groups").where("root is not null")
+    place = F.struct(F.col("doc_id").isNull().alias("late"), "doc_id", "text_key")
+    first = rows.groupBy("root").agg(F.min(place).alias("first"))
+    keys = materialize(rows.join(first, "root").groupBy("doc_id", "text_key")
+                       .agg(F.min(place == F.col("first")).alias("stays"), F.count("*").alias("n")), "groups")
+    d, text_key = documents.alias("d"), F.xxhash64(F.col("d.text").cast("string"))
+    same = F.col("d.doc_id").cast("long").eqNullSafe(F.col("k.doc_id")) & (text_key == F.col("k.text_key"))
+    once = d.join(keys.where("not stays or n > 1").alias("k"), same, "left_anti")
+    # a row that is repeated in full has the same keys each time
+    repeated = d.join(keys.where("stays and n > 1").alias("k"), same, "left_semi")
+    return once.unionByName(repeated.withColumn(KEY, F.xxhash64(F.col("text").cast("string")))
+                            .dropDuplicates(["doc_id", KEY]).drop(KEY))
 
 
 def run_similar_groups(spark: SparkSession, folder: str) -> DataFrame:
