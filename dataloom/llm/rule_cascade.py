@@ -78,7 +78,7 @@ def default_rules() -> list[Rule]:
         Rule("capitals", 100 * _count(r"\P{Lu}+") > 30 * F.col("word_chars")),
         Rule("exclamations", 100 * _count("[^!]+") > 3 * F.col("word_chars")),
         Rule("echoed words", 100 * echoes > 10 * F.col("n_words")),
-        Rule("word length", ~(F.col("word_chars") / F.col("n_words")).between(2, 20)),
+        Rule("word length", ~F.col("word_chars").between(2 * F.col("n_words"), 20 * F.col("n_words"))),
     ]
 
 
