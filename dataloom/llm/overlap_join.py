@@ -15,7 +15,7 @@ link between groups and lists no pairs within one:
 4. Each node is compared with its hubs.  That connects whole groups of copies with
    one comparison a member.
 5. For the nodes not connected with their hub, a T-occurrence search over the hub's
-   inverted lists finds partners: short lists are heap-merged, long ones only probed by
+   inverted lists finds partners: short lists are merged, long ones only probed by
    binary search for nodes that can still reach the needed overlap (DivideSkip).
    Large hubs are searched in blocks.
 6. Links are joined to groups by connected components.
@@ -25,7 +25,6 @@ Ordering by frequency only affects the cost, never the result.
 
 from __future__ import annotations
 
-import heapq
 import math
 from collections.abc import Iterator
 
@@ -235,23 +234,18 @@ class InvertedLists:
                        key=len, reverse=True)
         n_long = min(least - 1, int(least / (0.01 * math.log2(len(lists[0]) + 1) + 1)))
         long, short = lists[:n_long], lists[n_long:]
-        found = []
-        run, count = -1, 0
-        for member in heapq.merge(*(x.tolist() for x in short), [len(self.sizes)]):
-            if member == run:
-                count += 1
-                continue
-            if run >= 0 and count >= least - n_long:
-                need = needed_overlap(len(query), int(self.sizes[run]), percent)
-                for k, members in enumerate(long):
-                    if count >= need or count + n_long - k < need:
-                        break
-                    i = members.searchsorted(run)
-                    count += int(i < len(members) and members[i] == run)
-                if count >= need:
-                    found.append(run)
-            run, count = member, 1
-        return found
+        # a stable sort of ascending lists is their merge; here only the lengths of its runs are needed
+        counts = np.bincount(np.concatenate(short), minlength=len(self.sizes))
+        found = np.flatnonzero(counts >= least - n_long)
+        count = counts[found]
+        need = -(-percent * (len(query) + self.sizes[found]) // (100 + percent))
+        for k, members in enumerate(long):
+            able = count + n_long - k >= need
+            found, count, need = found[able], count[able], need[able]
+            if not len(found):
+                break
+            count += members[np.minimum(np.searchsorted(members, found), len(members) - 1)] == found
+        return found[count >= need].tolist()
 
 
 def _groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, list[dict]]]:
