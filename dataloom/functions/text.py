@@ -12,6 +12,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def trim_space(text: Column) -> Column:
+    """Without white space of any kind at either end (``trim`` takes U+0020 only)."""
+    return F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+
+
 def _c(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -1,4 +1,4 @@
-"""Distinct counts that stay cheap for large groups and exact for small ones."""
+"""Distinct counts from mergeable sketches: exact for small groups, close for large ones."""
 
 from __future__ import annotations
 
@@ -8,23 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def approx_distinct_exact_small(df: DataFrame, keys: Sequence[str], values: Mapping[str, str],
-                                rsd: float = 0.01, exact_below: int = 300) -> DataFrame:
+def approx_distinct(df: DataFrame, keys: Sequence[str], values: Mapping[str, str], log_size: int = 14) -> DataFrame:
     """Per ``keys``: for each ``out -> value`` pair, the distinct count of ``value``.
 
-    Counts are estimated with HyperLogLog++ (one pass, sketches merged
-    map-side).  Groups where any estimate is below ``exact_below`` are
-    recounted exactly, so small groups (where a sketch error of one is a large
-    relative error) get the true value, while large groups never shuffle their
-    distinct values.  With ``rsd`` = 1% a group with fewer than 100 distinct
-    values always estimates far below the default ``exact_below`` of 300.
+    A theta sketch keeps up to ``2 ** log_size`` hashes, so smaller groups are counted
+    exactly and larger ones within about one percent.  Sketches merge map-side, in one pass
+    over the rows.
     """
-    keys = list(keys)
-    est = df.groupBy(*keys).agg(*[F.approx_count_distinct(v, rsd).alias(o) for o, v in values.items()])
-    smallest = [F.col(o) for o in values]
-    smallest = F.least(*smallest) if len(smallest) > 1 else smallest[0]
-    small = est.where(smallest < exact_below).select(*keys)
-    exact = (df.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(*[F.count_distinct(v).alias(f"_exact_{o}") for o, v in values.items()]))
-    return est.join(exact, keys, "left").select(
-        *keys, *[F.coalesce(F.col(f"_exact_{o}"), F.col(o)).cast("bigint").alias(o) for o in values])
+    sketches = {out: F.theta_sketch_agg(value, log_size) for out, value in values.items()}
+    return df.groupBy(*keys).agg(*[F.coalesce(F.theta_sketch_estimate(s), F.lit(0)).cast("bigint").alias(out)
+                                   for out, s in sketches.items()])

@@ -1,13 +1,10 @@
 """Relational building blocks shared by the jobs.
 
-The helpers here avoid the two plan shapes that break at scale:
-
-* "newest row per key" is computed with a hash aggregate over a struct
-  (``max(struct(rank..., payload...))``) instead of a ranking window.  The
-  aggregate combines map-side, so a key holding a large share of all rows is
-  reduced inside every input task before the shuffle, where a window would sort
-  the whole hot key inside one task.
-* broadcasting is only requested for sides whose row count has been checked.
+"Newest row per key" is computed with an aggregate over a struct
+(``max(struct(rank..., payload...))``) instead of a ranking window.  The aggregate
+combines map-side, so a key holding a large share of all rows is reduced inside
+every input task before the shuffle, where a window would sort the whole hot key
+inside one task.
 """
 
 from __future__ import annotations
@@ -40,31 +37,6 @@ def one_per_key(df: DataFrame, *keys: str) -> DataFrame:
     return df.distinct() if _hashable(df) else df.dropDuplicates(list(keys))
 
 
-def one_per_key_spread(df: DataFrame, key: str, partitions: int | None = None) -> DataFrame:
-    """One row per ``key`` (rows sharing it are copies), hash-partitioned into a fixed number of partitions.
-
-    Used for wide rows (long scripts) before CPU-heavy per-row work: rows are
-    sorted by the key alone instead of hashing every long column, and the
-    de-duplication and the spread over
-    ``partitions`` tasks (default: the session's shuffle partitions, sized for the
-    data) share one exchange, which adaptive execution does not merge back into
-    a few large partitions.
-    """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, key).dropDuplicates([key])
-
-
-def spread_for_cpu(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over at least one task per core when its input has fewer partitions.
-
-    Large inputs already arrive in many file splits and are returned as they
-    are, so the extra exchange only happens for inputs smaller than the cluster.
-    """
-    spark = df.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-    return df.repartition(n) if df.rdd.getNumPartitions() < n else df
-
-
 def newest_per_key(df: DataFrame, keys: Sequence[str], rank: Sequence[ColumnOrName],
                    payload: Sequence[str] | None = None) -> DataFrame:
     """One row per ``keys``: the row whose ``rank`` tuple is largest.
@@ -93,16 +65,6 @@ def desc_nulls_first(c: ColumnOrName) -> list[Column]:
     return [c.isNull(), c]
 
 
-def broadcast_bounded(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Hint ``df`` for broadcast only after checking it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unhinted, so the join falls back to a shuffle
-    join, where adaptive execution can still split skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 MICROS_PER_DAY = 86_400_000_000
 
 

@@ -24,12 +24,11 @@ def with_previous(df: DataFrame, key: str, order: Sequence[str], carry: Sequence
     """Add ``prev_<c>`` for each ``c`` in ``carry``: the value on the previous row of the same
     ``key`` in ``order`` (ties must be broken by ``order``), NULL on a key's first row.
 
-    Also adds ``has_prev``.  ``partitions`` defaults to the session's shuffle partitions.
+    Also adds ``has_prev``.  ``partitions`` defaults to Spark's choice.
     """
     order = list(order)
     carry = list(carry)
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, key, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(*([partitions] if partitions else []), key, *order).withColumn("_part", F.spark_partition_id())
     w = Window.partitionBy("_part").orderBy(key, *order)
     # range bounds come from sampling, which depends on row order after a shuffle: the
     # partitioned rows are written once so both uses below see the same partitions

@@ -18,7 +18,6 @@ _PARTS = {
     "{rowcount_alerts}": "rowcount_alerts",
     "{latest_status}": "latest_status",
     "{document_pages}": "document_pages",
-    "{clean_pages}": "clean_pages",
     "{link_records}": "link_records",
     "{permit_rows}": None,
     "{priority_ctes}": None,

@@ -26,7 +26,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dataloom.operators.distinct import approx_distinct_exact_small
+from dataloom.operators.distinct import approx_distinct
 
 GRAINS = (("project", ["company", "project"]), ("company", ["company"]), ("overall", []))
 OUT_COLUMNS = ["stat_date", "grain", "company", "project", "imported_users", "active_users", "row_id"]
@@ -51,9 +51,9 @@ def _approx_report_counts(rows: DataFrame, people: DataFrame) -> DataFrame:
     """All three grains in one sketch pass, keyed by one string per group (NULL parts as empty text)."""
     expanded = _grain_rows(rows)
     expanded = expanded.withColumn("gkey", F.concat_ws("|", "grain", _text("company"), _text("project")))
-    counts = approx_distinct_exact_small(expanded, ["gkey"],
+    counts = approx_distinct(expanded, ["gkey"],
                                          {"imported_users": "person_id", "e": "examinee", "t": "trainee"})
-    live = approx_distinct_exact_small(people.where(~F.col("person_deleted")).withColumn("gkey", F.lit("overall||")),
+    live = approx_distinct(people.where(~F.col("person_deleted")).withColumn("gkey", F.lit("overall||")),
                                        ["gkey"], {"live_users": "person_id"})
     bits = F.split("gkey", r"\|", -1)
 

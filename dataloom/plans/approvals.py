@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dataloom.operators.relational import (broadcast_bounded, desc_nulls_first, newest_per_key,
+from dataloom.operators.relational import (desc_nulls_first, newest_per_key,
                                            one_per_key)
 from dataloom.operators.sequence import with_previous
 from dataloom.sources.tables import read_table
@@ -30,8 +30,8 @@ def newest_events(events: DataFrame) -> DataFrame:
 
 def latest_status(items: DataFrame, events: DataFrame, item_defs: DataFrame, stages: DataFrame) -> DataFrame:
     """Each item instance with its newest event, item definition and stage."""
-    defs = broadcast_bounded(one_per_key(item_defs, *DEF_KEYS).select(*DEF_KEYS, "stage_no", "item_name"))
-    stage = broadcast_bounded(one_per_key(stages, *STAGE_KEYS).select(*STAGE_KEYS, "stage_name"))
+    defs = one_per_key(item_defs, *DEF_KEYS).select(*DEF_KEYS, "stage_no", "item_name")
+    stage = one_per_key(stages, *STAGE_KEYS).select(*STAGE_KEYS, "stage_name")
     defined = (one_per_key(items, "instance")
                .join(defs, DEF_KEYS)
                .join(stage, STAGE_KEYS))
@@ -80,7 +80,7 @@ def orphan_events(events: DataFrame, items: DataFrame) -> DataFrame:
 
 def undefined_items(items: DataFrame, item_defs: DataFrame) -> DataFrame:
     """Item instances whose definition key matches no definition."""
-    defs = broadcast_bounded(item_defs.select(*DEF_KEYS).distinct())
+    defs = item_defs.select(*DEF_KEYS).distinct()
     missing = items.join(defs, DEF_KEYS, "left_anti")
     return one_per_key(missing.select("instance", "project", *DEF_KEYS), "instance")
 

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom.functions.text import numeral_value
-from dataloom.operators.relational import spread_for_cpu
 from dataloom.sources.tables import read_table
 
 PAIR_TYPE = "struct<pos:int,key:string,value:double,unit:string,raw:string>"
@@ -90,18 +89,18 @@ def _key_in(keys: list[str]):
 
 def attribute_table(permits: DataFrame, text: str = "scale_desc", id_col: str = "licence",
                     aliases: dict[str, list[str]] = ALIASES) -> DataFrame:
-    """One row per input row with one typed column per attribute (NULL where nothing maps)."""
+    """One row per input row with one typed column per attribute (NULL where nothing maps or the number is too large)."""
     valued = F.filter(parsed_pairs(text), lambda p: p.isNotNull() & p["value"].isNotNull())
     cols = []
     for name, keys in aliases.items():
         hits = F.filter(F.col("_pairs"), _key_in(keys))
         last = F.element_at(hits, -1)["value"]
-        cols.append(F.when(F.size(hits) > 0, last).cast("int" if name in INT_COLUMNS else "double").alias(name))
+        cols.append(F.when(F.size(hits) > 0, last).try_cast("int" if name in INT_COLUMNS else "double").alias(name))
     return permits.select(id_col, valued.alias("_pairs")).select(id_col, *cols)
 
 
 def _permits(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread_for_cpu(read_table(spark, base_dir, "permits").select("licence", "scale_desc"))
+    return read_table(spark, base_dir, "permits").select("licence", "scale_desc")
 
 
 def run_attribute_pairs(spark: SparkSession, base_dir: str) -> DataFrame:

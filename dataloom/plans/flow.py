@@ -26,17 +26,19 @@ from dataloom.sources.store import store_root, write_version
 from dataloom.sources.tables import read_table
 
 SUCCESS = "成功"  # the log's status word for a successful run
+# the graph documents' shape
+GRAPH = ("class string, nodeDataArray array<struct<key string, text string, `group` string, isGroup boolean, tipInfo string, "
+         "category string, fill string, color string>>, linkDataArray array<struct<`from` string, `to` string>>")
 NODE_COLUMNS = ["job", "node_key", "kind", "text", "group_key", "is_group", "tip"]
 
 
 def kept_runs(log: DataFrame) -> DataFrame:
     """Newest successful run per (job, work_id): begin_time descending NULLs last, then larger id."""
-    ok = log_runs(log).where(F.col("sql_status") == SUCCESS)
-    # pick the winners on narrow columns, then keep their full rows: the runs are already
-    # hash-partitioned by id, so the semi join does not move the scripts again
+    ok = log.where(F.col("sql_status") == SUCCESS)
+    # pick the winners on narrow columns; only their scripts are read on
     winners = newest_per_key(ok.select("job", "work_id", "begin_time", "id"), ["job", "work_id"],
                              [*desc_nulls_last("begin_time"), F.col("id")], payload=["id"])
-    return ok.join(winners.select("id"), "id", "left_semi").select(
+    return log_runs(ok.join(winners.select("id"), "id", "left_semi")).select(
         "job", "work_id", "id", "step", "sql_code", "seconds", "begin_time", "sql_status")
 
 
@@ -109,9 +111,11 @@ def job_flow_documents(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 
 def write_documents(docs: DataFrame, root: str) -> DataFrame:
     """Write one JSON file per job (folder ``job=<name>``) as a new output version; return what was written."""
-    path = write_version(docs.repartition("job").select("document", "job"), root, fmt="text", partition_by=["job"])
-    written = docs.sparkSession.read.text(path)
-    return written.select("job", F.col("value").alias("document"))
+    graph = docs.select("job", F.from_json("document", GRAPH).alias("graph")).select("job", "graph.*")
+    path = write_version(graph.repartition("job"), root, fmt="json", partition_by=["job"])
+    # with a schema, job names stay text: '007' is not the number 7
+    written = docs.sparkSession.read.schema(f"{GRAPH}, job string").json(path)
+    return written.select("job", F.to_json(F.struct("class", "nodeDataArray", "linkDataArray")).alias("document"))
 
 
 def run_job_flow_nodes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -91,18 +91,19 @@ def priority_codes(sources: DataFrame) -> DataFrame:
                         folded["rule"].alias("rule"), folded["conflict"].alias("conflict"))
 
 
-def _fail_on_conflict(value: Column) -> Column:
+def _no_conflict() -> Column:
+    """A filter that fails the job on a conflict, whatever columns are read."""
     message = F.concat(F.lit("conflicting code matches for licence "), F.col("licence"),
                        F.lit(" at step "), F.col("conflict").cast("string"))
-    return F.when(F.col("conflict").isNotNull(), F.raise_error(message)).otherwise(value)
+    return F.when(F.col("conflict").isNotNull(), F.raise_error(message).cast("boolean")).otherwise(F.lit(True))
 
 
 def fill_by_priority(permits: DataFrame, sources: DataFrame, with_rule: bool = False) -> DataFrame:
     """Fill the automatic code pair of every permit row from the ranked sources."""
     codes = priority_codes(sources)
-    joined = permits.join(codes, "licence", "left")
+    joined = permits.join(codes, "licence", "left").where(_no_conflict())
     cols = [F.col(c) for c in PERMIT_COLUMNS]
-    cols[PERMIT_COLUMNS.index("prj_code_auto")] = _fail_on_conflict(F.col("prj")).alias("prj_code_auto")
+    cols[PERMIT_COLUMNS.index("prj_code_auto")] = F.col("prj").alias("prj_code_auto")
     cols[PERMIT_COLUMNS.index("sub_prj_code_auto")] = F.col("sub").alias("sub_prj_code_auto")
     if with_rule:
         cols.append(F.col("rule").alias("auto_rule"))

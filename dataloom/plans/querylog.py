@@ -1,9 +1,10 @@
 """Mining the SQL execution log: statements, their targets, and table lineage.
 
 Every job here is a projection and explode over the log (pattern matching on
-each script, no shuffle) plus at most one aggregation.  The log is first
-reduced to one row per run id, because copies of a run would otherwise count
-their statements and edges twice.
+each script, no shuffle) plus at most one aggregation.  Rows that share an id are
+copies of one run.  Where a job returns the scripts themselves, copies are
+removed first; where it returns table names, scripts are mined where they are
+read and copies are removed from the narrow results.
 """
 
 from __future__ import annotations
@@ -12,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom.functions import sqltext
-from dataloom.operators.relational import one_per_key_spread
 from dataloom.sources.tables import read_table
 
 EDGE_COLUMNS = ["source_table", "source_schema", "target_table", "target_schema", "job", "step", "sql_code",
@@ -21,8 +21,8 @@ RUN_COLUMNS = ["id", "job", "work_id", "step", "sql_code", "seconds", "begin_tim
 
 
 def log_runs(log: DataFrame) -> DataFrame:
-    """One row per run id with the columns the miners read, spread for the pattern work that follows."""
-    return one_per_key_spread(log.select(*RUN_COLUMNS), "id")
+    """One row per run id with the columns the miners read."""
+    return log.select(*RUN_COLUMNS).dropDuplicates(["id"])
 
 
 def scripts(runs: DataFrame) -> DataFrame:
@@ -49,16 +49,14 @@ def log_statements(log: DataFrame) -> DataFrame:
 def _split_name(name: F.Column, part: int) -> F.Column:
     has_dot = name.contains(".")
     if part == 0:
-        return F.when(has_dot, F.substring_index(name, ".", 1))
+        return F.when(has_dot, F.regexp_extract(name, r"(?s)^(.*)\.", 1))
     return F.when(has_dot, F.substring_index(name, ".", -1)).otherwise(name)
 
 
 def statement_targets(statements: DataFrame) -> DataFrame:
     """Adds verb, schema, table and display title to statement rows."""
-    _, body = sqltext.verb_and_body(F.col("statement"))
-    staged = statements.withColumn("_body", body)
-    verb, _ = sqltext.verb_and_body(F.col("_body"), has_with=False)
-    staged = staged.withColumn("verb", verb)
+    staged = statements.withColumn("_body", sqltext.statement_body(F.col("statement")))
+    staged = staged.withColumn("verb", sqltext.leading_verb(F.col("_body")))
     staged = staged.withColumn("_target", sqltext.statement_target(F.col("verb"), F.col("_body")))
     name = F.col("_target")
     out = (staged.withColumn("schema", _split_name(name, 0)).withColumn("table", _split_name(name, 1))
@@ -71,8 +69,8 @@ def statement_targets(statements: DataFrame) -> DataFrame:
 
 
 def log_statement_targets(log: DataFrame) -> DataFrame:
-    return statement_targets(log_statements(log)).select("log_id", "statement_no", "verb", "schema", "table",
-                                                        "title")
+    return (statement_targets(statements_detail(log))
+            .select("log_id", "statement_no", "verb", "schema", "table", "title").distinct())
 
 
 def _with_reason(statements: DataFrame) -> DataFrame:
@@ -125,7 +123,7 @@ def log_lineage_rejects(log: DataFrame) -> DataFrame:
 
 def log_script_tables(log: DataFrame) -> DataFrame:
     """Per script, every table it reads (qualified sources) or writes (targets)."""
-    mined = mined_statements(statements_detail(log_runs(log)))
+    mined = mined_statements(statements_detail(log))  # copies of a run give the same flags
     reads = mined.select("log_id", "job", F.explode("sources").alias("table_name"),
                          F.lit(True).alias("r"), F.lit(False).alias("w"))
     writes = mined.select("log_id", "job", F.explode("targets").alias("table_name"),
@@ -136,10 +134,11 @@ def log_script_tables(log: DataFrame) -> DataFrame:
 
 def table_writers(log: DataFrame) -> DataFrame:
     """Per written table: the jobs writing it, number of writes, last write, and whether it is shared."""
-    t = statement_targets(statements_detail(log_runs(log)))
-    writes = t.where(F.lower("verb").isin(*sqltext.WRITE_VERBS) & F.col("table").isNotNull())
+    t = statement_targets(statements_detail(log))
     target = F.when(F.col("schema").isNotNull(), F.concat_ws(".", "schema", "table")).otherwise(F.col("table"))
-    return (writes.groupBy(target.alias("target_table"))
+    writes = (t.where(F.lower("verb").isin(*sqltext.WRITE_VERBS) & F.col("table").isNotNull())
+              .select("log_id", "statement_no", target.alias("target_table"), "job", "begin_time").distinct())
+    return (writes.groupBy("target_table")
             .agg(F.sort_array(F.collect_set("job")).alias("jobs"), F.count(F.lit(1)).alias("writes"),
                  F.max("begin_time").alias("last_write"))
             .withColumn("shared", F.size("jobs") > 1))

@@ -6,7 +6,8 @@ WITH runs AS (
     SELECT CAST(strftime(run_end, '%Y-%m-%d %H:%M:%S') || '+00' AS TIMESTAMPTZ) AS as_of FROM runs
 ), recent AS (
     SELECT DISTINCT r.as_of, s.id, s.table_id, s.table_name, s.row_count, s.create_time
-    FROM row_snapshots s JOIN runs_tz r ON s.create_time > r.as_of - INTERVAL 8 DAY
+    FROM row_snapshots s JOIN runs_tz r
+      ON s.create_time > r.as_of - INTERVAL 8 DAY AND s.create_time <= r.as_of
     WHERE s.row_count IS NOT NULL AND s.table_name NOT LIKE 'dwd%'
 ), ordered AS (
     SELECT *,

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from dataloom.operators.distinct import approx_distinct_exact_small
+from dataloom.operators.distinct import approx_distinct
 from dataloom.plans import joblog
 from dataloom.sources.tables import read_table
 
@@ -24,7 +24,7 @@ def test_daily_work_items_close_to_exact(spark, sf_small):
 def test_large_groups_use_the_sketch_within_tolerance(spark):
     df = spark.range(0, 200_000).select((F.col("id") % 3).alias("g"), (F.col("id") % 50_000).alias("v"))
     small = spark.range(0, 40).select(F.lit(9).cast("bigint").alias("g"), F.col("id").alias("v"))
-    out = {r.g: r.n for r in approx_distinct_exact_small(df.unionByName(small), ["g"], {"n": "v"}).collect()}
+    out = {r.g: r.n for r in approx_distinct(df.unionByName(small), ["g"], {"n": "v"}).collect()}
     assert out[9] == 40
     for g in range(3):
         exact = len({v % 50_000 for v in range(g, 200_000, 3)})

@@ -151,6 +151,8 @@ def verb_target(stmt: str):
             if i < len(toks) and toks[i] == ",":
                 continue
             break
+    if low[:1] == ["do"] and "begin" in low:            # an anonymous code block: its first statement
+        i = low.index("begin") + 1
     if i >= len(toks) or low[i] not in VERBS or not re.match(r"[A-Za-z]+$", toks[i]):
         return None, None
     verb, v = toks[i], low[i]

@@ -59,6 +59,8 @@ def test_conflict_fails_only_where_the_step_applies(spark):
     two = [(3, "L1", None, "P5", "S5", None, None), (3, "L1", None, "P5b", "S5b", None, None)]
     with pytest.raises((PySparkException, Py4JJavaError), match="licence L1"):
         fill(spark, two)
+    with pytest.raises((PySparkException, Py4JJavaError), match="licence L1"):  # whatever columns are read
+        linkage.fill_by_priority(permit(spark, "L1"), sources(spark, two)).count()
     filled_first = [(1, "L1", C34, None, None, None, None)] + two
     assert fill(spark, filled_first) == (C34[:24], C34, 1)
 

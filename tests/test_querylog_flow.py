@@ -118,11 +118,10 @@ def test_failure_impact_follows_lineage(spark):
     log = five_runs(spark).unionByName(spark.createDataFrame(
         [(6, "job", "w9", "2、load", "ods.a", 1, datetime(2024, 3, 2), None, 1.0, "select 1", FAIL, "boom", None)],
         LOG_SCHEMA))
-    closure = spark.createDataFrame([("ods.a", "dw.t", 1), ("ods.a", "dm.r", 2), ("dw.t", "dm.r", 1)],
-                                    "table_name string, downstream string, hops int")
-    rows = sorted((r.work_id, r.failed_table, r.downstream, r.hops)
-                  for r in lineage.failure_impact(log, closure).collect())
-    assert rows == [("w2", "dw.t", "dm.r", 1), ("w9", "ods.a", "dm.r", 2), ("w9", "ods.a", "dw.t", 1)]
+    edges = spark.createDataFrame([("ods.a", "dw.t"), ("dw.t", "dm.r"), ("dm.x", "dm.y")], "src string, dst string")
+    rows = lambda e: sorted((r.work_id, r.failed_table, r.downstream, r.hops) for r in lineage.failure_impact(log, e).collect())
+    assert rows(edges) == [("w2", "dw.t", "dm.r", 1), ("w9", "ods.a", "dm.r", 2), ("w9", "ods.a", "dw.t", 1)]
+    assert rows(edges.where("src = 'ods.a'")) == [("w2", "dw.t", None, None), ("w9", "ods.a", "dw.t", 1)]
 
 
 def py_strip_comments(sql: str):
