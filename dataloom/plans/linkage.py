@@ -152,24 +152,22 @@ def name_rule_probes(sigs: DataFrame) -> DataFrame:
 
 
 def name_rule_lookup(registry: DataFrame) -> DataFrame:
-    """(rule, k1, k2) -> smallest registry code answering that key."""
-    reg = registry
+    """(rule, k1, k2) -> smallest registry code answering that key; the registry is read once."""
     nsub = strip_nonword("sub_prj_name")
-
-    def side(rule: int, code: str, k1: Column, k2: Column | None = None) -> DataFrame:
-        key2 = F.lit("") if k2 is None else k2
-        return reg.select(F.lit(rule).alias("rule"), k1.alias("k1"), key2.alias("k2"), F.col(code).alias("code"))
-
-    parts = [side(12, "prj_code", F.col("prj_name")),
-             side(13, "prj_code", F.col("prj_name"), F.col("address")),
-             side(14, "prj_code", F.col("planning_permit")),
-             side(15, "sub_prj_code", F.col("sub_prj_name"), F.col("prj_code")),
-             side(16, "sub_prj_code", nsub, F.col("prj_code")),
-             side(17, "sub_prj_code", nsub),
-             side(18, "sub_prj_code", nsub, F.col("address"))]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
+    prj, sub = F.col("prj_code"), F.col("sub_prj_code")
+
+    def key(rule: int, code: Column, k1: Column, k2: Column | None = None) -> Column:
+        return F.struct(F.lit(rule).alias("rule"), k1.alias("k1"), (F.lit("") if k2 is None else k2).alias("k2"), code.alias("code"))
+
+    keys = F.array(
+        key(12, prj, F.col("prj_name")),
+        key(13, prj, F.col("prj_name"), F.col("address")),
+        key(14, prj, F.col("planning_permit")),
+        key(15, sub, F.col("sub_prj_name"), prj),
+        key(16, sub, nsub, prj),
+        key(17, sub, nsub),
+        key(18, sub, nsub, F.col("address")))
+    out = registry.select(F.explode(keys).alias("key")).select("key.*")
     nonempty = ~F.col("rule").isin(*NORMALISED_RULES) | (F.col("k1") != "")
     out = out.where(F.col("k1").isNotNull() & nonempty & F.col("k2").isNotNull() & F.col("code").isNotNull())
     return out.groupBy("rule", "k1", "k2").agg(F.min("code").alias("code"))

@@ -26,6 +26,11 @@ BASE_CONF = {
 }
 
 
+# streaming state in RocksDB on the executors' disks instead of their memory
+DISK_STATE = {"spark.sql.streaming.stateStore.providerClass":
+              "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"}
+
+
 def build_session(master: str = "local[*]", app: str = "dataloom",
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect.
