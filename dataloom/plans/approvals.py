@@ -1,22 +1,26 @@
 """Approval-process reports: where each item instance stands and how it moves.
 
 Items are instances of an approval item; events are their handling steps.
-Item and stage definitions are small fixed catalogs, joined by broadcast after
-their size is checked.  The newest event per instance is an aggregate over the
+Item and stage definitions are small fixed catalogs.  The newest event per instance is an aggregate over the
 events alone (combined map-side), computed before the join with the items, so
 no join output is ranked.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dataloom.operators.relational import (desc_nulls_first, newest_per_key,
-                                           one_per_key)
+from dataloom.operators.relational import desc_nulls_first, newest_per_key, one_per_key, utc_date, utc_timestamp
 from dataloom.operators.sequence import with_previous
+from dataloom.session import scratch_path
+from dataloom.sources.store import committed_versions, read_current, replace_table
 from dataloom.sources.tables import read_table
 
+# who stands as creator and modifier in audit columns
+AUDITOR = "sjzt"
 DEF_KEYS = ["process", "process_version", "item", "item_version"]
 STAGE_KEYS = ["process", "process_version", "stage_no"]
 EVENT_COLUMNS = ["event_id", "status", "status_name", "office", "handler", "handled_at", "comment"]
@@ -72,6 +76,54 @@ def status_dwell(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("waits"), F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours"))
 
 
+VERSION_COLUMNS = ["instance", "project", "status", "status_name", "valid_from"]
+
+
+def status_history(events: DataFrame, items: DataFrame, first_day: date, last_day: date,
+                   stored: DataFrame | None = None) -> DataFrame:
+    """The versions of each item's status, after loading the events of some days into what is ``stored``.
+
+    Events with the same status in a row are one version; the newest has no ``valid_to``.
+    Stored versions from ``first_day`` on are made anew from the events, so a day can be
+    loaded again, and loading days one by one or all at once gives the same table.
+    """
+    start = utc_timestamp(f"{first_day} 00:00:00")
+    end = utc_timestamp(f"{last_day + timedelta(days=1)} 00:00:00")
+    known = None
+    if stored is not None:
+        # later days that are loaded already are made anew as well
+        loaded = stored.agg(F.max(F.unix_micros("valid_from"))).first()[0]
+        end = end if loaded is None else F.greatest(end, F.timestamp_micros(F.lit(loaded + 1)))
+        known = stored.where(F.col("valid_from") < start).withColumn("valid_to", F.when(F.col("valid_to") < start, F.col("valid_to")))
+    fresh = (one_per_key(events.where((F.col("handled_at") >= start) & (F.col("handled_at") < end))
+                         .select("event_id", "instance", "status", "status_name", "handled_at"), "event_id")
+             .join(one_per_key(items.select("instance", "project"), "instance"), "instance")
+             .select(*VERSION_COLUMNS[:-1], F.col("handled_at").alias("valid_from"), "event_id", F.lit(None).cast("int").alias("version")))
+    if known is not None:  # the open versions come first in their instances
+        fresh = fresh.unionByName(known.where("valid_to is null").select(*VERSION_COLUMNS, F.lit("").alias("event_id"), "version"))
+    moves = with_previous(fresh, "instance", ["valid_from", "event_id"], ["status"])
+    starts = moves.where(F.col("version").isNotNull() | ~F.col("has_prev") | (F.col("prev_status") != F.col("status")))
+    order = Window.partitionBy("instance").orderBy("valid_from", "event_id")
+    version = F.coalesce(F.first("version").over(order), F.lit(1)) + F.row_number().over(order) - 1
+    versions = starts.select(*VERSION_COLUMNS, version.cast("int").alias("number"), F.lead("valid_from").over(order).alias("valid_to"))
+    versions = versions.withColumnRenamed("number", "version")
+    if known is not None:
+        versions = versions.unionByName(known.where("valid_to is not null").select(*versions.columns))
+    created = utc_date("valid_from")
+    return versions.select(
+        "instance", "version", "project", "status", "status_name", "valid_from", "valid_to",
+        F.sha2(F.concat_ws("|", "instance", "version"), 256).alias("row_id"), F.lit(AUDITOR).alias("creator_id"),
+        created.alias("create_date"), F.lit(AUDITOR).alias("modifier_id"),
+        F.coalesce(utc_date("valid_to"), created).alias("modify_date"), F.lit(0).alias("is_deleted"))
+
+
+def load_status_history(events: DataFrame, items: DataFrame, root: str, first_day: date, last_day: date) -> DataFrame:
+    """Load the events of some days into the stored history at ``root``, as one switch; returns the whole history."""
+    spark = events.sparkSession
+    stored = read_current(spark, root) if committed_versions(spark, root) else None
+    return replace_table(status_history(events, items, first_day, last_day, stored), root)
+
+
 def orphan_events(events: DataFrame, items: DataFrame) -> DataFrame:
     """Events whose instance matches no item instance."""
     lost = events.join(items.select("instance"), "instance", "left_anti")
@@ -112,3 +164,10 @@ def run_orphan_events(spark, base_dir):
 
 def run_undefined_items(spark, base_dir):
     return undefined_items(*_tables(spark, base_dir, "approval_items", "item_defs"))
+
+
+def run_item_status_history(spark, base_dir):
+    """A fresh history of all days with events."""
+    items, events = _tables(spark, base_dir, "approval_items", "approval_events")
+    first, last = events.agg(F.min(utc_date("handled_at")), F.max(utc_date("handled_at"))).first()
+    return load_status_history(events, items, scratch_path(spark, "item-status-history"), first, last)

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dataloom.functions.text import code_prefix, strip_nonword
+from dataloom.operators.graph import connected_components
+from dataloom.plans.documents import run_document_fields
 from dataloom.session import materialize
 from dataloom.sources.store import replace_table, store_root
 from dataloom.sources.tables import read_table
@@ -241,6 +243,42 @@ def permit_code_conflicts(permits: DataFrame, sources: DataFrame) -> DataFrame:
                     F.col("sub").alias("sub_prj_code"), "permits"))
 
 
+def licence_code_groups(sources: DataFrame) -> DataFrame:
+    """Groups of licences and sub-project codes that source rows tie together, by any chain of ties."""
+    named = lambda c: F.col(c).isNotNull() & (F.col(c) != "")
+    codes = F.filter(F.array("code", "sub_prj_code"), lambda c: c.isNotNull() & (c != ""))
+    ties = sources.where(named("licence")).select("licence", F.explode(codes).alias("code")).distinct()
+    ties = materialize(ties.select("*", F.xxhash64(F.lit("licence"), "licence").alias("a"),
+                                   F.xxhash64(F.lit("code"), "code").alias("b")), "code-ties")
+    roots = connected_components(ties.select("a", "b")).select(F.col("node").alias("a"), "root")
+    placed = ties.join(roots, "a", "left").withColumn("root", F.coalesce("root", "a"))
+    groups = placed.groupBy("root").agg(F.min("licence").alias("group_id"), F.count_distinct("licence").alias("licences"),
+                                        F.count_distinct("code").alias("codes"))
+    return (placed.select("licence", "root").distinct().join(groups, "root")
+            .select("licence", "group_id", "licences", "codes", ((F.col("licences") > 1) | (F.col("codes") > 1)).alias("mixed")))
+
+
+def permit_reconciliation(permits: DataFrame, registry: DataFrame, fields: DataFrame) -> DataFrame:
+    """Per planning permit number: how many permits, registered sub-projects and documents have it, and
+    whether a permit and a sub-project with it have the same name."""
+    def counted(df: DataFrame, number: str, value: str, out: str) -> DataFrame:
+        return (df.where(F.col(number) != "").groupBy(F.col(number).alias("permit_no"))
+                .agg(F.count_distinct(value).alias(out)))
+
+    name = strip_nonword("sub_prj_name")
+    names = lambda df: df.where(F.col("planning_permit") != "").select(
+        F.col("planning_permit").alias("permit_no"), name.alias("name")).where("name <> ''").distinct()
+    agreeing = names(permits).join(names(registry), ["permit_no", "name"]).select("permit_no", F.lit(True).alias("agree")).distinct()
+    number = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
+    both = (F.col("licences") > 0) & (F.col("sub_projects") > 0)
+    return (counted(permits, "planning_permit", "licence", "licences")
+            .join(counted(registry, "planning_permit", "sub_prj_code", "sub_projects"), "permit_no", "full")
+            .join(counted(fields, "permit_no", "doc_id", "documents"), "permit_no", "full")
+            .join(agreeing, "permit_no", "left")
+            .select("permit_no", number("licences"), number("sub_projects"), number("documents"),
+                    F.when(both, F.coalesce("agree", F.lit(False))).alias("names_agree")))
+
+
 def _inputs(spark, base_dir):
     return (read_table(spark, base_dir, "permits"), read_table(spark, base_dir, "code_sources"),
             read_table(spark, base_dir, "registry"))
@@ -273,3 +311,12 @@ def run_unlinked_permits(spark, base_dir):
 
 def run_link_rule_counts(spark, base_dir):
     return link_rule_counts(link_records(*_inputs(spark, base_dir)))
+
+
+def run_licence_code_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    return licence_code_groups(read_table(spark, base_dir, "code_sources"))
+
+
+def run_permit_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
+    permits, _, registry = _inputs(spark, base_dir)
+    return permit_reconciliation(permits, registry, run_document_fields(spark, base_dir))
