@@ -15,8 +15,8 @@ link between groups and lists no pairs within one:
 4. Each node is compared with its hubs.  That connects whole groups of copies with
    one comparison a member.
 5. For the nodes not connected with their hub, a T-occurrence search over the hub's
-   inverted lists finds partners: short lists are merged, long ones only probed by
-   binary search for nodes that can still reach the needed overlap (DivideSkip).
+   inverted lists finds partners: short lists are merged, long ones only probed for
+   nodes that can still reach the needed overlap (DivideSkip).
    Large hubs are searched in blocks.
 6. Links are joined to groups by connected components.
 
@@ -25,7 +25,6 @@ Ordering by frequency only affects the cost, never the result.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -42,6 +41,8 @@ from dataloom.sources.tables import read_table
 WIDTH, PERCENT = 5, 75
 #: a shingle in more nodes than this is common; at most so many common ones are broadcast (16 bytes each)
 COMMON_FROM, MOST_COMMON = 16, 1_000_000
+#: inverted lists with more members are probed, not merged
+LONG_LIST = 256
 #: nodes of one block of a hub
 BLOCK_NODES = 1000
 #: shingles gathered in a task before they are packed or counted
@@ -211,18 +212,26 @@ def _sets(width: int):
 
 
 class InvertedLists:
-    """Inverted lists of a block of sets, for T-occurrence searches."""
+    """Inverted lists of a block of sets, for T-occurrence searches (DivideSkip).
+
+    Short lists are merged.  Long ones are bit rows, which are only probed for sets that
+    can still reach the needed overlap.
+    """
 
     def __init__(self, sets: list[np.ndarray]) -> None:
         self.sizes = np.array([len(s) for s in sets], dtype=np.int64)
         tokens = np.concatenate(sets) if sets else np.zeros(0, np.uint64)
-        order = np.argsort(tokens, kind="stable")  # so each list holds ascending positions
-        self.tokens, starts = np.unique(tokens[order], return_index=True)
-        self.bounds = np.append(starts, len(tokens))
-        self.members = np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.tokens, list_of, lengths = np.unique(tokens, return_inverse=True, return_counts=True)
+        members = np.repeat(np.arange(len(sets)), self.sizes)
+        self.long = lengths > LONG_LIST
+        self.row = np.cumsum(self.long) - 1
+        self.rows = np.zeros((int(self.long.sum()), len(sets)), dtype=np.uint8)
+        in_long = self.long[list_of]
+        self.rows[self.row[list_of[in_long]], members[in_long]] = 1
+        self.list_of, self.members = list_of[~in_long], members[~in_long]
 
     def search(self, query: np.ndarray, percent: int = PERCENT) -> list[int]:
-        """Positions of the sets similar to ``query`` (DivideSkip)."""
+        """Positions of the sets similar to ``query``."""
         if not len(self.tokens):
             return []
         at = np.minimum(np.searchsorted(self.tokens, query), len(self.tokens) - 1)
@@ -230,22 +239,16 @@ class InvertedLists:
         least = -(-percent * len(query) // 100)  # a similar set shares that much at least
         if len(at) < least:
             return []
-        lists = sorted((self.members[a:b] for a, b in zip(self.bounds[at].tolist(), self.bounds[at + 1].tolist())),
-                       key=len, reverse=True)
-        n_long = min(least - 1, int(least / (0.01 * math.log2(len(lists[0]) + 1) + 1)))
-        long, short = lists[:n_long], lists[n_long:]
-        # a stable sort of ascending lists is their merge; here only the lengths of its runs are needed
-        counts = np.bincount(np.concatenate(short), minlength=len(self.sizes))
-        found = np.flatnonzero(counts >= least - n_long)
+        # only the number of times a set comes up in the merged lists matters
+        short = np.zeros(len(self.tokens), dtype=bool)
+        short[at] = True
+        counts = np.bincount(self.members[short[self.list_of]], minlength=len(self.sizes))
+        rows = self.row[at[self.long[at]]]
+        found = np.flatnonzero(counts >= least - len(rows))
         count = counts[found]
-        need = -(-percent * (len(query) + self.sizes[found]) // (100 + percent))
-        for k, members in enumerate(long):
-            able = count + n_long - k >= need
-            found, count, need = found[able], count[able], need[able]
-            if not len(found):
-                break
-            count += members[np.minimum(np.searchsorted(members, found), len(members) - 1)] == found
-        return found[count >= need].tolist()
+        if len(rows):
+            count = count + self.rows[rows][:, found].sum(axis=0, dtype=np.int64)
+        return found[(100 + percent) * count >= percent * (len(query) + self.sizes[found])].tolist()
 
 
 def _groups(batches: Batches, *keys: str) -> Iterator[tuple[tuple, list[dict]]]:

@@ -79,7 +79,9 @@ def test_no_rows(spark):
     assert overlap_join.keep_one_of_each_group(empty).count() == 0
 
 
-def test_search_finds_all_similar_sets():
+@pytest.mark.parametrize("long_list", [256, 5])
+def test_search_finds_all_similar_sets(monkeypatch, long_list):
+    monkeypatch.setattr(overlap_join, "LONG_LIST", long_list)
     rng = np.random.default_rng(1)
     base = rng.integers(0, 1 << 60, 200).astype(np.uint64)
     sets = [np.unique(np.where(rng.random(200) < p, rng.integers(0, 1 << 60, 200).astype(np.uint64), base))
