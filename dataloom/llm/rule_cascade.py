@@ -74,7 +74,7 @@ def default_rules() -> list[Rule]:
     echoes = F.regexp_count(text, F.lit(r"(?<![^\x20\x09-\x0D])([^\x20\x09-\x0D]{1,40}) \1(?![^\x20\x09-\x0D])"))
     return [
         Rule("symbols", 100 * F.col("n_symbols") > 3 * F.col("word_chars")),
-        Rule("repeated lines", 100 * F.col("n_dup_lines") > 30 * F.size(F.split(text, "\n"))),
+        Rule("repeated lines", 2 * F.col("n_dup_lines") > F.size(F.split(text, "\n"))),
         Rule("capitals", 100 * _count(r"\P{Lu}+") > 30 * F.col("word_chars")),
         Rule("exclamations", 100 * _count("[^!]+") > 3 * F.col("word_chars")),
         Rule("echoed words", 100 * echoes > 10 * F.col("n_words")),
