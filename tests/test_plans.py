@@ -28,6 +28,23 @@ def test_monitor_filters_reach_the_scan(spark, sf_small):
         assert "GreaterThan(create_time," in pushed and "Not(StringStartsWith(table_name,dwd))" in pushed
 
 
+def _scans(df, table: str) -> list[str]:
+    plan = df.sparkSession.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    return [b for b in map(str.strip, plan.split("\n\n")) if b.startswith("(") and "Scan parquet" in b and table in b]
+
+
+def test_labels_look_up_one_day_only(spark, sf_small):
+    snaps, rules = _t(spark, sf_small, "row_snapshots", "check_rules")
+    alerts = spark.createDataFrame([("t", 1.0, 0.0, 0)], "table_name string, drop_pct double, rise_pct double, streak long")
+    scans = _scans(monitor.rowcount_labels(snaps, alerts), "row_snapshots")
+    assert any("GreaterThanOrEqual(create_time," in s and "LessThan(create_time," in s for s in scans)
+
+
+def test_name_rules_scan_the_registry_once(spark, sf_small):
+    permits, registry = _t(spark, sf_small, "permits", "registry")
+    assert len(_scans(linkage.match_by_name(permits, registry), "registry")) == 1
+
+
 def test_scans_read_only_needed_columns(spark, sf_small):
     plan = _plan(joblog.job_stage_times(*_t(spark, sf_small, "exec_log")))
     assert "sql_code" not in plan.split("ReadSchema:")[1].split("\n")[0]
