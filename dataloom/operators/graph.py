@@ -34,17 +34,19 @@ def connected_components(links: DataFrame) -> DataFrame:
     ``root`` is the smallest node of the component.  Links are first reduced inside
     their tasks, then stars are merged in rounds (each node hands its larger, then its
     smaller neighbours to its smallest one) until nothing moves.  The number of links
-    never grows, so each round costs one pass over them; a node with very many
-    neighbours is reduced to its minimum before the shuffle.
+    never grows, so each round costs one pass over them.  Each node's smallest neighbour is
+    found before the shuffle and written once: then Spark knows its size and either
+    sends it to the links or splits the links of a node that has very many.
     """
     edges = materialize(links.where("a <> b").mapInPandas(_forest, "a long, b long"), "components")
     state = None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+        least = materialize(both.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m")), "components")
         larger = (both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                   .where("a <> b").distinct())
-        least = larger.groupBy("a").agg(F.min("b").alias("m"))
+        larger = materialize(larger, "components")
+        least = materialize(larger.groupBy("a").agg(F.min("b").alias("m")), "components")
         smaller = (larger.join(least, "a")
                    .select(F.explode(F.array(F.struct("a", F.col("m").alias("b")),
                                              F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
