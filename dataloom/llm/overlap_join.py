@@ -384,8 +384,8 @@ def _grouped(documents: DataFrame, width: int, percent: int) -> DataFrame:
     spark = documents.sparkSession
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
                              F.xxhash64(F.col("text").cast("string")).alias("text_key"))
-    seen = materialize(texts.mapInArrow(
-        _describe(width), "doc_id long, text_key long, n_shingles long, node long, profile binary, shingle long, n_nodes long"), "shingle_sets")
+    columns = "doc_id long, text_key long, n_shingles long, node long, profile binary, shingle long, n_nodes long"
+    seen = materialize(texts.mapInArrow(_describe(width), columns), "shingle_sets")
     rows = seen.where("n_shingles is not null").select("doc_id", "text_key", "n_shingles", "node")
     common = (seen.where("shingle is not null").groupBy("shingle").agg(F.sum("n_nodes").alias("n"))
               .where(F.col("n") > COMMON_FROM).orderBy(F.desc("n"), "shingle").limit(MOST_COMMON).toPandas())
