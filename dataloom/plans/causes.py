@@ -34,10 +34,11 @@ def alert_causes(alerts: DataFrame, log: DataFrame) -> DataFrame:
               .groupBy("table_name").agg(F.sort_array(F.collect_set("input")).alias("alerting_inputs")))
     details = last.join(runs.select("id", "job", "work_id", "begin_time", "sql_status", "sql_log"), "id")
     failed = F.coalesce(trim_space(F.col("sql_status")) == FAILURE, F.lit(False))
+    loaded = F.col("id").isNotNull()
     return (labelled.join(details, "table_name", "left").join(inputs, "table_name", "left")
             .select("table_name", "label", "counted_at", F.col("id").alias("log_id"), "job", "work_id", "begin_time", "sql_status",
-                    "sql_log", F.when(F.col("id").isNotNull(), failed).alias("failed"),
-                    F.when(F.col("id").isNotNull(), F.coalesce("alerting_inputs", F.array().cast("array<string>"))).alias("alerting_inputs")))
+                    "sql_log", F.when(loaded, failed).alias("failed"),
+                    F.when(loaded, F.coalesce("alerting_inputs", F.array().cast("array<string>"))).alias("alerting_inputs")))
 
 
 def run_alert_causes(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from collections import defaultdict
 from datetime import date, timedelta
 from itertools import groupby
 
-from pyspark.sql import functions as F
 
 from dataloom.functions.text import strip_nonword
 from dataloom.plans import approvals, causes, joblog, linkage, monitor, querylog
