@@ -46,7 +46,7 @@ LONG_LIST = 256
 #: nodes of one block of a hub
 BLOCK_NODES = 1000
 #: shingles gathered in a task before they are packed or counted
-GATHERED = 4_000_000
+GATHERED = 1_500_000
 
 #: a column that no table of documents has
 KEY = "__text_key"
@@ -176,7 +176,7 @@ def _announce(width: int, percent: int, common, buckets: int):
                     seen.add(key)
                     held.append((key, announced(shingles, values, counts, percent)))
                     size += len(held[-1][1])
-                    if size > GATHERED // 2:
+                    if size > GATHERED // 3:
                         yield packed()
                         held, size = [], 0
         if held:
