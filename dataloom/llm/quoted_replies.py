@@ -69,14 +69,14 @@ def reply_threads(conversations: DataFrame) -> DataFrame:
     jumps = materialize(known.join(links, ["conv_id", "turn"], "left").join(before, ["conv_id", "turn"], "left")
                         .select("conv_id", "turn", F.coalesce("reply_to", F.when(~F.col("quotes"), F.col("before"))).alias("reply_to"))
                         .withColumn("thread", F.coalesce("reply_to", "turn")), "replies")
-    while True:  # each round doubles the way to the thread's first message
-        ahead = jumps.select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("ahead"))
-        further = materialize(jumps.join(ahead, ["conv_id", "thread"]).withColumn("moved", F.col("ahead") != F.col("thread"))
-                              .select("conv_id", "turn", "reply_to", F.col("ahead").alias("thread"), "moved"), "replies")
-        jumps = further.drop("moved")
-        if not further.where("moved").head(1):
-            break
-    return (parsed.join(jumps, ["conv_id", "turn"], "left")
+    done, left = jumps.where("thread = turn"), jumps.where("thread <> turn")
+    while left.head(1):  # each round doubles the way towards the thread's first message, for those not there yet
+        ahead = done.unionByName(left).select("conv_id", F.col("turn").alias("thread"), F.col("thread").alias("ahead"))
+        further = materialize(left.join(ahead, ["conv_id", "thread"])
+                              .select("conv_id", "turn", "reply_to", F.col("ahead").alias("thread"),
+                                      (F.col("ahead") == F.col("thread")).alias("there")), "replies")
+        done, left = done.unionByName(further.where("there").drop("there")), further.where("not there").drop("there")
+    return (parsed.join(done, ["conv_id", "turn"], "left")
             .select("conv_id", "thread", "turn", "role", "reply_to", own_words(lines).alias("text")))
 
 
