@@ -44,13 +44,14 @@ STEM, LEAST_TEXTS, LEAST_RATIO = 4, 5, 8
 #: words that tasks remember, and the longest word that is decoded (longer ones hold no single word)
 REMEMBERED, LONGEST = 400_000, 60
 
+#: characters that are neither letters nor digits, as they stand in and around words
 SIGNS = "".join(set(LOOK_ALIKES) - set("0123456789")) + "\"#%&'*,-./:;<=>?[\\]^_`{}~)"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 #: classes of characters in the language model: word edge, a to z, any other letter
 CLASSES = 28
 _CODE = {c: i for i, c in enumerate(LETTERS, 1)}
-#: single characters with gaps between them
 PARTS = re.compile(r"[^\W_]+")
+#: single characters with gaps between them
 SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S(?!\S)){2,}")
 
 
@@ -190,7 +191,8 @@ class ToxicityModel:
                 stem = next(filter(None, map(self._stem, PARTS.findall(written))), "")
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
-            self.known[written] = stem
+            if len(written) <= LONGEST:
+                self.known[written] = stem
         return stem
 
     def found(self, text: str | None) -> tuple[dict[str, int], float]:
