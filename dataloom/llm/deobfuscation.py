@@ -270,13 +270,13 @@ def without_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows of ``documents`` that score below the threshold, with all their columns."""
     sent = documents.sparkSession.sparkContext.broadcast(fitted_model(documents, labels))
 
-    @F.pandas_udf("double")
-    def score(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = sent.value
-        for batch in texts:
-            yield pd.Series(np.interp([fitted.found(t)[1] for t in batch], *fitted.steps))
+        for batch in batches:
+            odds = [fitted.found(t.as_py())[1] for t in batch.column("text")]
+            yield batch.filter(pa.array(np.interp(odds, *fitted.steps) < THRESHOLD))
 
-    return documents.where(score(F.col("text").cast("string")) < THRESHOLD)
+    return documents.mapInArrow(run, documents.schema)
 
 
 def toxicity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
