@@ -41,7 +41,8 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id, n_tokens, ids, text``, the text being what the ids decode to."""
-    return byte_pairs.decode(byte_pairs.encode(docs)).select(
+    # written in between, so that a task has one Python worker at a time
+    return byte_pairs.decode(materialize(byte_pairs.encode(docs), "ids")).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids", F.col("decoded").cast("string").alias("text"))
 
 
