@@ -1,19 +1,22 @@
 """Conversations in reply order, rebuilt from what messages quote.
 
 Quoted lines start with one ``>`` for each level.  The lines quoted at the first level
-are hashed in a normal form and joined to the messages of the conversation that wrote
-them.  A message answers the one of which it quotes most; messages that hang together
-are a thread.  In the result the quotes are gone.
+are hashed in a normal form and traced to the newest earlier message of the conversation
+that wrote them.  A message answers the one of which it quotes most; messages that hang
+together are a thread.  In the result the quotes are gone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dataloom.session import materialize
 from dataloom.sources.tables import read_table
 
+#: turns that are looked through in one go for the writer of a quoted passage
+BLOCK_TURNS = 256
+
 _MARKS = r"^[ \t]*((?:>[ \t]?)*)"
 
 
@@ -39,18 +42,41 @@ def own_words(lines: Column) -> Column:
 def answered(messages: DataFrame) -> DataFrame:
     """``conv_id, turn, reply_to`` for each message that quotes an earlier one of its conversation.
 
-    ``messages`` has ``conv_id, turn, lines``.  Of each line only the first message that
-    wrote it counts, so that a line which everybody writes makes no pairs.
+    ``messages`` has ``conv_id, turn, lines``.  A quoted line counts for the newest earlier
+    message that wrote it, and so does the quoted text as a whole, which outweighs its lines.
     """
-    each = lambda level: (messages.select("conv_id", "turn", F.explode(F.filter("lines", lambda x: x["level"] == level)).alias("x"))
-                          .select("conv_id", "turn", normal_form(F.col("x.line")).alias("line")).where("line <> ''")
-                          .select("conv_id", "turn", F.xxhash64("line").alias("hash"), F.length("line").alias("size")))
-    source = each(0).groupBy("conv_id", "hash").agg(F.min("turn").alias("source"))
-    votes = (each(1).join(source, ["conv_id", "hash"]).where("source < turn")
+    def passages(level: int) -> DataFrame:
+        said = F.filter(F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: normal_form(x["line"])),
+                        lambda x: x != "")
+        whole = F.array_join(said, "\n")
+        return (messages.where("conv_id is not null and turn is not null")
+                .select("conv_id", "turn", F.explode(F.when(F.size(said) > 1, F.concat(said, F.array(whole))).otherwise(said)).alias("x"))
+                .select("conv_id", "turn", F.xxhash64("x").alias("hash"), F.length("x").alias("size")))
+
+    wrote = passages(0).select("conv_id", "turn", "hash", F.lit(0).alias("size"), F.col("turn").alias("source"))
+    quoted = passages(1).withColumn("source", F.lit(None))
+    votes = (newest_before(wrote.unionByName(quoted)).where("source is not null")
              .groupBy("conv_id", "turn", "source").agg(F.sum("size").alias("size")))
     return votes.groupBy("conv_id", "turn").agg(F.max_by("source", F.struct("size", "source")).alias("reply_to"))
 
 
+def newest_before(passages: DataFrame) -> DataFrame:
+    """One row for each ``conv_id, hash, turn``; ``source`` becomes the largest one of earlier turns.
+
+    Only rows with a ``size`` are returned.  Turns are looked through in blocks, and then the blocks, so that a passage which
+    everybody writes makes neither pairs nor a large task.
+    """
+    block = ["conv_id", "hash", "block"]
+    rows = materialize(passages.groupBy("conv_id", "hash", "turn").agg(F.sum("size").alias("size"), F.max("source").alias("source"))
+                       .withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS)), "passages")
+    earlier = lambda keys, order: F.max("source").over(
+        Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    blocks = (rows.groupBy(*block).agg(F.max("source").alias("source"))
+              .select(*block, earlier(block[:2], "block").alias("before")).where("before is not null"))
+    return (rows.withColumn("source", earlier(block, "turn")).where("size > 0").join(blocks, block, "left")
+            .select("conv_id", "hash", "turn", "size", F.coalesce("source", "before").alias("source")))
+
+
 def reply_threads(conversations: DataFrame) -> DataFrame:
     """``conv_id, thread, turn, role, reply_to, text`` for each row of ``conversations``.
 
