@@ -130,15 +130,6 @@ class Deobfuscator:
         return max((cost + float(log_p[a, b, 0]), text) for (a, b, _), (cost, text) in states.items())[1]
 
 
-def skeleton(word: str) -> str:
-    """What all disguises of a word have in common: look-alikes as one letter, no signs, no repetitions."""
-    return _REPEATED.sub(r"\1", word.lower().translate(_FOLDED))
-
-
-_REPEATED = re.compile(r"(.)\1+")
-_FOLDED = {ord(k): v[0] for k, v in LOOK_ALIKES.items()} | {ord("l"): "i"} | {ord(c): None for c in SIGNS if c not in LOOK_ALIKES}
-
-
 def without_copies(texts: list[list[str]]) -> list[int]:
     """Positions of word lists that repeat little of earlier ones, judged by runs of five words."""
     seen: set[tuple[str, ...]] = set()
@@ -165,25 +156,43 @@ class ToxicityModel:
     steps: tuple[np.ndarray, np.ndarray] = (np.zeros(1), np.full(1, 0.05))
 
     def __post_init__(self) -> None:
-        self.skeletons = {skeleton(w) for w in self.stems}
-        self.skeleton_lengths = sorted({len(x) for x in self.skeletons})
+        self.begun = {w[:n] for w in self.stems for n in range(1, len(w) + 1)}
         self.lengths = sorted({len(w) for w in self.stems})
         self.known: dict[str, str] = {}
 
+    def read_on(self, written: str, ways: set[str]) -> tuple[set[str], bool]:
+        """Follow all readings of ``written`` from beginnings of listed stems to longer ones.
+
+        Returns the beginnings at its end, and whether a stem was complete on the way.  The
+        readings are those of ``Deobfuscator.decode``, whatever they cost.
+        """
+        complete = False
+        for c in written.lower()[:LONGEST]:
+            if c.isalpha():
+                longer = {x for w in ways if (x := w + c) in self.begun}
+                ways = longer.union(w for w in ways if w[-1:] == c)
+            else:
+                longer = {x for w in ways for letter in LOOK_ALIKES.get(c, "") if (x := w + letter) in self.begun}
+                ways = ways | longer
+            if not ways:
+                break
+            complete = complete or not self.stems.keys().isdisjoint(longer)
+        return ways, complete
+
+    def _start(self, word: str) -> str:
+        """The listed stem that a restored word begins with, or nothing."""
+        return next((word[:n] for n in self.lengths if word[:n] in self.stems), "")
+
     def _stem(self, part: str) -> str:
-        folded = skeleton(part)
-        if any(folded[:n] in self.skeletons for n in self.skeleton_lengths):
-            for word in (part.lower(), self.reader.decode(part)):
-                for n in self.lengths:
-                    if word[:n] in self.stems:
-                        return word[:n]
-        return ""
+        if not self.read_on(part, {""})[1]:
+            return ""
+        return self._start(part.lower()) or self._start(self.reader.decode(part))
 
     def listed(self, written: str) -> str:
         """The listed stem of the word that a written one stands for, or nothing.
 
-        Only words whose skeleton begins like that of a listed stem can have one; the
-        others need no decoding.
+        Only words with a reading that begins with a listed stem can have one; the others
+        need no decoding.
         """
         if (stem := self.known.get(written)) is None:
             stem = self._stem(written)
