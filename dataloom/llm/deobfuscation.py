@@ -51,8 +51,8 @@ LETTERS = "abcdefghijklmnopqrstuvwxyz"
 CLASSES = 28
 _CODE = {c: i for i, c in enumerate(LETTERS, 1)}
 PARTS = re.compile(r"[^\W_]+")
-#: single characters with gaps between them
-SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S(?!\S)){2,}")
+#: neighbouring fragments of up to four characters, with any white space between them
+FRAGMENTS = re.compile(r"(?<!\S)\S{1,4}(?:\s+\S{1,4}(?!\S))+")
 
 
 def trigram_counts(words: DataFrame) -> np.ndarray:
@@ -99,7 +99,11 @@ class Deobfuscator:
         return cls(np.log(0.8 * mixed + 0.2 / CLASSES))
 
     def decode(self, written: str) -> str:
-        """The likeliest intended word (Viterbi over the character lattice).
+        """The likeliest intended word."""
+        return self.read(written)[1]
+
+    def read(self, written: str) -> tuple[float, str]:
+        """The likeliest intended word after its log-likelihood (Viterbi over the character lattice).
 
         A state is the last two classes with the last written character; each keeps its
         best path.  Letters outside a to z stand for themselves.
@@ -127,7 +131,7 @@ class Deobfuscator:
                     if letter == before:  # written again, meant once
                         offer((a, b, before), cost + price + REPEAT + LEFT_OUT, text)
             states = new or states
-        return max((cost + float(log_p[a, b, 0]), text) for (a, b, _), (cost, text) in states.items())[1]
+        return max((cost + float(log_p[a, b, 0]), text) for (a, b, _), (cost, text) in states.items())
 
 
 def without_copies(texts: list[list[str]]) -> list[int]:
@@ -159,6 +163,7 @@ class ToxicityModel:
         self.begun = {w[:n] for w in self.stems for n in range(1, len(w) + 1)}
         self.lengths = sorted({len(w) for w in self.stems})
         self.known: dict[str, str] = {}
+        self.openings: dict[str, set[str]] = {}
 
     def read_on(self, written: str, ways: set[str]) -> tuple[set[str], bool]:
         """Follow all readings of ``written`` from beginnings of listed stems to longer ones.
@@ -204,13 +209,40 @@ class ToxicityModel:
                 self.known[written] = stem
         return stem
 
+    def joined(self, fragments: list[str]) -> Iterator[str]:
+        """The listed stems of words that were written in several fragments.
+
+        The blanks between fragments are read as signs put into a word.  That must be
+        likelier than that each fragment is a word.
+        """
+        after = 0
+        for i, first in enumerate(fragments):
+            if (ways := self.openings.get(first)) is None:
+                if len(self.openings) >= REMEMBERED:
+                    self.openings.clear()
+                ways = self.openings[first] = self.read_on(first, {""})[0] - {""}
+            if not ways or i < after or self.listed(first):
+                continue
+            written = first
+            for j in range(i + 1, len(fragments)):
+                written += fragments[j]
+                ways, complete = self.read_on(fragments[j], ways)
+                if not ways or len(written) > LONGEST:
+                    break
+                if complete:
+                    together, word = self.reader.read(written)
+                    apart = sum(self.reader.read(x)[0] for x in fragments[i:j + 1])
+                    if (stem := self._start(word)) and together + (j - i) * (FILLER + LEFT_OUT) > apart:
+                        yield stem
+                        after = j + 1
+                        break
+
     def found(self, text: str | None) -> tuple[dict[str, int], float]:
         """How often each listed stem occurs in a whole text, and the logarithm of the odds."""
         words = (text or "").split()
         counts = Counter(map(self.listed, words))
-        for run in SPACED.findall(text or ""):
-            letters = "".join(run.split())
-            counts.update(self.listed(letters[i:i + LONGEST]) for i in range(len(letters)))  # it may start anywhere
+        for run in FRAGMENTS.findall(text or ""):
+            counts.update(self.joined(run.split()))
         del counts[""]
         return counts, sum(self.stems[s] * n for s, n in counts.items()) - self.per_word * len(words)
 
