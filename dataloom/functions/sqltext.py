@@ -26,6 +26,8 @@ SINGLE_QUOTED = r"'[^']*+'"
 _ID = r'(?:"[^"]++"|[\p{L}_][\p{L}\p{N}_$]*+)'
 # a table name with up to a schema and a database before it
 NAME = rf"({_ID}(?:\.{_ID}){{0,2}}+)"
+# a word that may stand before a table's name
+_ONLY = r"(?:only\s++)?+"
 QUALIFIED = rf"({_ID}\.{_ID})(?!\.)"
 
 VERBS = ["insert", "update", "delete", "merge", "truncate", "create", "drop", "alter", "select"]
@@ -39,23 +41,25 @@ WITH_LIST = rf"(?i)^with\s++(?:recursive\s++)?{_CTE}(?:\s*+,\s*+{_CTE})*+\s*+"
 BLOCK_HEAD = r"(?is)^do\s++\$\w*\$.*?\bbegin\s++"
 
 # what decides where commas and FROM belong; see ``clause_fault``
-_CLAUSES = (rf"(?i)\bdistinct\s++from\b|\b(?:extract|substring|trim)\s*+\(|[()]|\bfrom\b(?:\s++{_ID}\.{_ID})?"
+_CLAUSES = (rf"(?i)\bdistinct\s++from\b|\b(?:extract|substring|trim)\s*+\(|[()\[\]]|\bfrom\b(?:\s++{_ID}\.{_ID})?"
             rf"|,\s*+{_ID}(?:\.{_ID})*+(?!\s*+\()"
             r"|\b(?:where|group|having|window|order|limit|offset|fetch|union|except|intersect|select|set|values|returning|for)\b")
 
 
 def strip_comments(sql) -> Column:
-    return F.regexp_replace(F.col(sql) if isinstance(sql, str) else sql, COMMENT, "$1")
+    sql = F.col(sql) if isinstance(sql, str) else sql
+    return F.when(sql.contains("--") | sql.contains("/*"), F.regexp_replace(sql, COMMENT, "$1")).otherwise(sql)
 
 
 def has_unbalanced_quote(sql: Column) -> Column:
     """True when a quote has no closing partner (balanced quoted runs removed, a quote remains)."""
-    return F.regexp_replace(sql, QUOTED, "").rlike("['\"]")
+    return (sql.contains("'") | sql.contains('"')) & F.regexp_replace(sql, QUOTED, "").rlike("['\"]")
 
 
 def split_statements(sql: Column) -> Column:
     """Array of trimmed, non-empty statements split at semicolons outside quotes."""
-    pieces = F.regexp_extract_all(sql, F.lit(STATEMENT), 1)
+    quoted = sql.contains("'") | sql.contains('"')
+    pieces = F.when(quoted, F.regexp_extract_all(sql, F.lit(STATEMENT), 1)).otherwise(F.split(sql, ";"))
     trimmed = F.transform(pieces, lambda s: F.regexp_replace(s, r"(?U)^\s+|\s+$", ""))
     return F.filter(trimmed, lambda s: s != "")
 
@@ -122,14 +126,15 @@ def statement_target(verb: Column, body: Column) -> Column:
 def lineage_sources(blanked: Column) -> Column:
     """Distinct schema-qualified names after FROM or JOIN (DELETE FROM excluded)."""
     text = F.regexp_replace(blanked, r"(?i)\bdelete\s++from\b", "delete ")
-    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?i)\b(?:from|join)\s++{QUALIFIED}"), 1))
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?i)\b(?:from|join)\s++{_ONLY}{QUALIFIED}"), 1))
 
 
 def lineage_targets(blanked: Column) -> Column:
-    """Distinct names after INSERT INTO, UPDATE or CREATE TABLE."""
-    pattern = (rf"(?i)\b(?:insert\s++into|(?<!\bon\s{{1,99}})update(?!\s++(?:set|of|nowait|skip)\b)|create\s++table"
-               rf"(?:\s++if\s++not\s++exists)?)\s++{NAME}")
-    return F.array_distinct(F.regexp_extract_all(blanked, F.lit(pattern), 1))
+    """Distinct names after INSERT INTO, UPDATE or CREATE TABLE (ON UPDATE excluded)."""
+    text = F.regexp_replace(blanked, r"(?i)\bon\s++update\b", "on ")
+    pattern = (rf"(?i)\b(?:insert\s++into|update(?!\s++(?:set|of|nowait|skip)\b)|create\s++table"
+               rf"(?:\s++if\s++not\s++exists)?)\s++{_ONLY}{NAME}")
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(pattern), 1))
 
 
 def clause_fault(blanked: Column) -> Column:
@@ -145,8 +150,8 @@ def clause_fault(blanked: Column) -> Column:
         top = F.substring(stack, 1, 1)
         rest = F.substring(stack, 2, 1 << 30)
         return (F.when((fault != "") | word.startswith("distinct"), s)
-                .when(word == ")", state(F.when(F.length(stack) > 1, rest).otherwise(stack), fault))
-                .when(word.endswith("("), state(F.concat(F.when(word == "(", F.lit("o")).otherwise(F.lit("c")), stack), fault))
+                .when(word.isin(")", "]"), state(F.when(F.length(stack) > 1, rest).otherwise(stack), fault))
+                .when(word.endswith("(") | (word == "["), state(F.concat(F.when(word.isin("(", "["), F.lit("o")).otherwise(F.lit("c")), stack), fault))
                 .when(word.startswith("from") & (top == "c"), state(stack, F.when(
                     word.contains("."), F.lit("qualified name after FROM inside a function")).otherwise(fault)))
                 .when(word.startswith("from"), state(F.concat(F.lit("f"), rest), fault))
@@ -164,13 +169,13 @@ def reject_reason(stmt: Column, blanked: Column | None = None) -> Column:
     ``blanked`` may pass the statement with literals already blanked.
     """
     b = blank_literals(stmt) if blanked is None else blanked
-    quoted_name = r'(?i)\b(?:from|join|into|update|table)\s++"'
-    long_name = rf"(?i)\b(?:from|join|into|update|table)\s++{_ID}\.{_ID}\.{_ID}"
+    quoted_name = r'(?i)\b(?:from|join|into|update|table)\s++(?:only\s++)?+"'
+    long_name = rf"(?i)\b(?:from|join|into|update|table)\s++{_ONLY}{_ID}\.{_ID}\.{_ID}"
     distinct_from = rf"(?is)\bis\s++(?:not\s++)?distinct\s++from\s++{QUALIFIED}"
     fault = F.when(b.rlike(r"(?is)\bfrom\b.*,|\b(?:extract|substring|trim)\s*+\("), clause_fault(b)).otherwise(F.lit(""))
     return (F.when(b.contains("$$"), F.lit("dollar quoting"))
             .when(b.contains("*/"), F.lit("nested comment"))
-            .when(b.rlike(quoted_name), F.lit("quoted table name"))
+            .when(b.contains('"') & b.rlike(quoted_name), F.lit("quoted table name"))
             .when(b.rlike(long_name), F.lit("table name of three parts"))
             .when(b.rlike(distinct_from), F.lit("qualified name after IS DISTINCT FROM"))
             .otherwise(F.nullif(fault, F.lit(""))))

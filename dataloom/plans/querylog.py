@@ -91,8 +91,9 @@ def mined_statements(statements: DataFrame) -> DataFrame:
 def lineage_edges_detail(statements: DataFrame) -> DataFrame:
     """Source x target pairs of each accepted statement, with run metadata (incl. status and time)."""
     mined = mined_statements(statements)
-    pairs = (mined.select("*", F.explode("sources").alias("src"))
-             .select("*", F.explode("targets").alias("dst")))
+    # a plain explode would have Spark test each list for entries first, and search the statement again for that
+    pairs = (mined.select("*", F.explode_outer("sources").alias("src"))
+             .select("*", F.explode_outer("targets").alias("dst")).where("src is not null and dst is not null"))
     return pairs.select(
         F.col("src").alias("source_table"), _split_name(F.col("src"), 0).alias("source_schema"),
         F.col("dst").alias("target_table"), _split_name(F.col("dst"), 0).alias("target_schema"),

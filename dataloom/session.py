@@ -18,6 +18,8 @@ BASE_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # text jobs spend seconds on a megabyte, so small tables are worth more tasks too
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     "spark.sql.ansi.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -50,6 +50,10 @@ def test_scans_read_only_needed_columns(spark, sf_small):
     assert "sql_code" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
+def test_statements_are_searched_once_for_written_tables(spark, sf_small):
+    assert _plan(querylog.log_lineage_edges(*_t(spark, sf_small, "exec_log"))).count("insert\\s") == 1
+
+
 JOBS = {
     "monitor": lambda s, d: monitor.rowcount_alerts(*_t(s, d, "row_snapshots", "check_rules")),
     "labels": lambda s, d: monitor.run_rowcount_labels(s, d),

@@ -46,6 +46,9 @@ REASONS = {
     "update t set a = 1, b = 2 from ods.a where x = 'from a, b'": None,
     "insert into t select 1 from db.ods.a": "three parts",
     'insert into t select 1 from "a"': "quoted",
+    'insert into t select 1 from only "a"': "quoted",
+    "insert into t select 1 from ods.a join ods.b on array[a.x, b.y] = c": None,
+    "insert into t select x[1] from ods.a, ods.b": "comma",
 }
 
 
@@ -55,6 +58,12 @@ def test_reject_reasons(spark, statement):
     assert reason is None if REASONS[statement] is None else re.search(REASONS[statement], reason or "")
 
 
+def test_only_before_a_name(spark):
+    text = F.lit("update only ods.t set x = 1 from only ods.a join ods.only on true")
+    assert spark.range(1).select(sqltext.lineage_sources(text), sqltext.lineage_targets(text)).first()[:] == (
+        ["ods.a", "ods.only"], ["ods.t"])
+
+
 def test_update_rules_of_keys_are_no_targets(spark):
     text = "create table ods.t (x int references ods.u on delete cascade on update cascade)"
     assert spark.range(1).select(sqltext.lineage_targets(F.lit(text))).first()[0] == ["ods.t"]
