@@ -7,7 +7,7 @@ import random
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from dataloom.operators.sequence import with_previous
+from dataloom.operators.sequence import with_previous, with_running
 
 
 def test_matches_window_with_a_hot_key(spark):
@@ -25,6 +25,17 @@ def test_matches_window_with_a_hot_key(spark):
     assert parts.count() > 1
 
 
+def test_running_totals_match_a_window_with_a_hot_key(spark):
+    rng = random.Random(9)
+    keys = ["hot"] * 6 + ["a", "b", "z"]
+    rows = [(rng.choice(keys), rng.randint(0, 50), i, rng.choice([None, rng.randint(-9, 9)])) for i in range(900)]
+    df = spark.createDataFrame(rows, "k string, t int, id int, v int")
+    got = with_running(df, "k", ["t", "id"], {"total": ("sum", "v"), "top": ("max", "v")}, partitions=7)
+    w = Window.partitionBy("k").orderBy("t", "id").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.select("*", F.sum("v").over(w), F.max("v").over(w))
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, map(tuple, want.collect())))
+
+
 def test_newest_per_key_matches_ranking_window(spark):
     from dataloom.operators.relational import desc_nulls_first, newest_per_key
 
