@@ -258,6 +258,64 @@ def licence_code_groups(sources: DataFrame) -> DataFrame:
             .select("licence", "group_id", "licences", "codes", ((F.col("licences") > 1) | (F.col("codes") > 1)).alias("mixed")))
 
 
+def _rare_pairs(names: DataFrame, common: DataFrame) -> DataFrame:
+    """Each name's rarest pairs of neighbouring characters, enough that similar names share one.
+
+    An edit changes at most two pairs.  A name of n characters is at most n / 4 edits from a
+    similar one, which may be longer, so of its 2 * (n / 4) + 1 rarest pairs one is left.
+    """
+    pairs = names.select("name", F.explode(_character_pairs()).alias("pair")).join(common, "pair")
+    ranked = pairs.groupBy("name").agg(F.sort_array(F.collect_list(F.struct("names", "pair"))).alias("p"))
+    most = 2 * F.floor(F.length("name") / 4).cast("int") + 1
+    return ranked.select("name", F.explode(F.slice("p", F.lit(1), most)["pair"]).alias("pair"))
+
+
+def _character_pairs() -> Column:
+    """The distinct pairs of neighbouring characters, the name's ends being characters too."""
+    ended = F.concat(F.lit("\n"), F.col("name"), F.lit("\n"))
+    return F.array_distinct(F.regexp_extract_all(ended, F.lit("(?s)(?=(..))"), 1))
+
+
+def similar_names(left: DataFrame, right: DataFrame) -> DataFrame:
+    """``name, other, distance`` of similar names: at most one edit for each five characters of the longer.
+
+    ``left`` and ``right`` have distinct, non-empty names (``name``).  Names are compared only
+    if they share one of their rarest pairs of characters, so words that most names have
+    bring nothing together.
+    """
+    both = left.unionByName(right)
+    common = both.select(F.explode(_character_pairs()).alias("pair")).groupBy("pair").agg(F.count("*").alias("names"))
+    common = materialize(common, "character-pairs")
+    longer = F.greatest(F.length("name"), F.length("other"))
+    apart = F.abs(F.length("name") - F.length("other"))
+    met = (_rare_pairs(left, common).join(_rare_pairs(right, common).withColumnRenamed("name", "other"), "pair")
+           .where(5 * apart <= longer).select("name", "other").distinct())
+    return met.withColumn("distance", F.levenshtein("name", "other")).where(5 * F.col("distance") <= longer)
+
+
+def similar_name_links(linked: DataFrame, registry: DataFrame) -> DataFrame:
+    """Registered sub-projects with a nearly equal name for permits that are left without a sub-project code.
+
+    ``linked`` comes from ``link_records``.  Names are compared without punctuation.
+    ``same_address``: whether the permit and the sub-project also share an address.
+    """
+    name = strip_nonword("sub_prj_name").alias("name")
+    open_rows = materialize(
+        linked.where("sub_prj_code_auto is null and sub_prj_code_force is null")
+        .select("licence", "sub_prj_name", "address", name).where("name <> ''").distinct(), "open-permits")
+    codes = registry.select("sub_prj_code", "address", name).where("name <> ''").distinct()
+    pairs = similar_names(open_rows.select("name").distinct(), codes.select("name").distinct())
+    found = (open_rows.select("licence", "sub_prj_name", "name").distinct().join(pairs, "name")
+             .join(codes.select(F.col("name").alias("other"), "sub_prj_code").distinct(), "other")
+             .groupBy("licence", "sub_prj_name", "sub_prj_code").agg(F.min("distance").alias("distance")))
+    found = materialize(found, "similar-names")
+    keys = ["licence", "sub_prj_name", "sub_prj_code"]
+    near = (found.join(open_rows.select("licence", "sub_prj_name", "address").distinct(), ["licence", "sub_prj_name"])
+            .join(codes.select("sub_prj_code", "address").distinct(), ["sub_prj_code", "address"], "left_semi")
+            .select(*keys, F.lit(True).alias("near")).distinct())
+    return found.join(near, keys, "left").select(*keys, "distance", F.coalesce("near", F.lit(False)).alias("same_address"))
+
+
 def permit_reconciliation(permits: DataFrame, registry: DataFrame, fields: DataFrame) -> DataFrame:
     """Per planning permit number: how many permits, registered sub-projects and documents have it, and
     whether a permit and a sub-project with it have the same name."""
@@ -320,3 +378,8 @@ def run_licence_code_groups(spark: SparkSession, base_dir: str) -> DataFrame:
 def run_permit_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     permits, _, registry = _inputs(spark, base_dir)
     return permit_reconciliation(permits, registry, run_document_fields(spark, base_dir))
+
+
+def run_similar_name_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    permits, sources, registry = _inputs(spark, base_dir)
+    return similar_name_links(link_records(permits, sources, registry), registry)
