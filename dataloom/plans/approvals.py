@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dataloom.operators.relational import desc_nulls_first, newest_per_key, one_per_key, utc_date, utc_timestamp
-from dataloom.operators.sequence import with_previous
+from dataloom.operators.sequence import with_previous, with_running
 from dataloom.session import scratch_path
 from dataloom.sources.store import committed_versions, read_current, replace_table
 from dataloom.sources.tables import read_table
@@ -76,6 +76,22 @@ def status_dwell(events: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("waits"), F.avg(hours).alias("avg_hours"), F.max(hours).alias("max_hours"))
 
 
+def handler_sessions(events: DataFrame, pause_hours: int = 8) -> DataFrame:
+    """Working sessions of each handler: a longer pause than ``pause_hours`` between two events starts a new one.
+
+    Sessions are found by sorting, not by arrival, so a late event can join two into one;
+    a handler with very many events is spread over several tasks.
+    """
+    timed = one_per_key(events.where(F.col("handled_at").isNotNull()).select("event_id", "handler", "instance", "handled_at"), "event_id")
+    order = ["handled_at", "event_id"]
+    moves = with_previous(timed, "handler", order, ["handled_at"])
+    paused = F.col("handled_at") > F.col("prev_handled_at") + F.make_dt_interval(hours=F.lit(pause_hours))
+    starts = moves.withColumn("start", F.when(~F.col("has_prev") | paused, F.col("handled_at")))
+    placed = with_running(starts, "handler", order, {"last_start": ("max", "start")})
+    return placed.groupBy("handler", F.coalesce("start", "last_start").alias("session_start")).agg(
+        F.max("handled_at").alias("session_end"), F.count("*").alias("events"), F.count_distinct("instance").alias("instances"))
+
+
 VERSION_COLUMNS = ["instance", "project", "status", "status_name", "valid_from"]
 
 
@@ -158,6 +174,10 @@ def run_status_dwell(spark, base_dir):
     return status_dwell(read_table(spark, base_dir, "approval_events"))
 
 
+def run_handler_sessions(spark, base_dir):
+    return handler_sessions(read_table(spark, base_dir, "approval_events"))
+
+
 def run_orphan_events(spark, base_dir):
     return orphan_events(*_tables(spark, base_dir, "approval_events", "approval_items"))
 

@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dataloom.operators.relational import utc_date
 from dataloom.operators.sequence import with_running
 from dataloom.plans.joblog import SUCCESS, status_trimmed
 from dataloom.plans.querylog import log_script_tables
+from dataloom.session import materialize
 from dataloom.sources.tables import read_table
 
 
@@ -92,6 +94,47 @@ def concurrent_runs(log: DataFrame) -> DataFrame:
             .select("moment", "until", "running", F.col("most").isNotNull().alias("peak")))
 
 
+def slowest_load_chain(log: DataFrame, inputs: DataFrame) -> DataFrame:
+    """For each UTC day and loaded table, the chain of loads with the longest total run time that led to it.
+
+    A successful load follows one that ended before it began, on the same day, and filled a
+    table that its script reads (``inputs``, from ``script_inputs``).  Of equal chains the
+    one with the smaller id counts, compared from the last load back, then the longer.
+
+    Each round lets every load take over the best chain known before it began, from a
+    running maximum for each day and table.  There are as many rounds as the longest chain
+    has loads.
+    """
+    micros = F.unix_micros("end_time") - F.unix_micros("begin_time")
+    known = (_runs(log).where((F.col("status") == SUCCESS) & F.col("begin_time").isNotNull() & (micros >= 0))
+             .select("id", utc_date("begin_time").alias("day"), "work_table", "begin_time", "end_time", micros.alias("micros")))
+    # ids are kept negative and the last load's first: then the larger list is the chain that counts
+    alone = F.struct(F.col("micros").alias("total"), F.array(-F.col("id")).alias("ids"))
+    loads = materialize(known.withColumn("chain", alone), "load-chains")
+    key = lambda table: F.concat(F.col("day").cast("string"), F.lit(" "), table)
+    reads = materialize(loads.join(inputs.withColumnRenamed("log_id", "id"), "id").select(
+        key("table_name").alias("key"), F.col("begin_time").alias("time"), F.lit(0).alias("turn"), "id",
+        F.lit(None).cast(loads.schema["chain"].dataType).alias("chain")), "chain-reads")
+    while True:
+        ends = loads.select(key("work_table").alias("key"), F.col("end_time").alias("time"), F.lit(1).alias("turn"), "id", "chain")
+        before = (with_running(ends.unionByName(reads), "key", ["time", "turn", "id"], {"best": ("max", "chain")})
+                  .where("turn = 0 and best is not null").groupBy("id").agg(F.max("best").alias("best")))
+        longer = F.struct((F.col("micros") + F.col("best.total")).alias("total"), F.concat(F.array(-F.col("id")), "best.ids").alias("ids"))
+        taken = F.when(F.col("best").isNotNull(), longer).otherwise(F.col("chain"))
+        loads = materialize(loads.drop("moved").join(before, "id", "left").withColumn("moved", taken != F.col("chain"))
+                            .withColumn("chain", taken).drop("best"), "load-chains")
+        if loads.where("moved").isEmpty():
+            break
+    slowest = loads.groupBy("day", F.col("work_table").alias("table_name")).agg(F.max("chain").alias("c"))
+    return slowest.select("day", "table_name", F.reverse(F.transform("c.ids", lambda i: -i)).alias("load_ids"),
+                          (F.col("c.total") / 1_000_000).alias("total_seconds"))
+
+
+def run_slowest_load_chain(spark: SparkSession, base_dir: str) -> DataFrame:
+    log = read_table(spark, base_dir, "exec_log")
+    return slowest_load_chain(log, script_inputs(log))
+
+
 def run_input_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
     log = read_table(spark, base_dir, "exec_log")
     return input_freshness(log, script_inputs(log))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
+
+import pytest
 
 from dataloom.plans import activity, approvals
+from dataloom.sources.tables import read_table
 
 
 def test_latest_status_cases(spark):
@@ -59,3 +62,18 @@ def test_activity_report_approx_equals_exact_on_small_groups(spark):
     exact = activity.activity_report(*_activity_inputs(spark)).drop("row_id")
     approx = activity.activity_report_approx(*_activity_inputs(spark)).drop("row_id")
     assert sorted(map(tuple, exact.collect())) == sorted(map(tuple, approx.collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "sf_odd"])
+def test_handler_sessions_equal_a_sorted_pass(spark, request, folder):
+    events = read_table(spark, request.getfixturevalue(folder), "approval_events")
+    want, last = {}, {}
+    rows = {(r.handler, r.handled_at, r.event_id, r.instance) for r in events.collect() if r.handled_at}
+    for handler, at, _, instance in sorted(rows):
+        start, end, n, instances = last.get(handler, (at, at - timedelta(days=1), 0, set()))
+        if at - end > timedelta(hours=8):
+            start, n, instances = at, 0, set()
+        last[handler] = want[handler, start] = (start, at, n + 1, instances | {instance})
+    got = {(r.handler, r.session_start): (r.session_start, r.session_end, r.events, r.instances)
+           for r in approvals.handler_sessions(events).collect()}
+    assert got == {key: (*value[:3], len(value[3])) for key, value in want.items()}

@@ -73,3 +73,35 @@ def test_concurrent_runs_equal_a_count_at_each_moment(spark, request, folder):
     running = [sum(a <= t < b for _, a, b in runs) for t in moments]
     want = [(t, u, n, n == max(running)) for t, u, n in zip(moments, [*moments[1:], None], running)]
     assert sorted(map(tuple, schedule.concurrent_runs(log).collect())) == want
+
+
+def slowest(runs, inputs):
+    """The best chain of each day and table, loads taken by their begin."""
+    runs = sorted((r for r in runs if (r.sql_status or "").strip() == OK and r.begin_time and r.end_time and r.end_time >= r.begin_time),
+                  key=lambda r: r.begin_time)
+    best, out = {}, {}
+    for run in runs:
+        day = run.begin_time.date()
+        before = [best[a.id] for a in runs if a.id in best and a.begin_time.date() == day and a.end_time < run.begin_time
+                  and a.work_table in inputs.get(run.id, ())]
+        total, ids = max(before, default=(timedelta(), ()))
+        best[run.id] = (total + run.end_time - run.begin_time, (-run.id, *ids))
+        out[day, run.work_table] = max(out.get((day, run.work_table), (timedelta(-1),)), best[run.id])
+    return {key: ([-i for i in reversed(ids)], total.total_seconds()) for key, (total, ids) in out.items()}
+
+
+@pytest.mark.parametrize("folder", ["sf_small", "made"])
+def test_slowest_chains_equal_a_search_load_by_load(spark, request, folder):
+    if folder == "made":  # equal chains, one that waits for no input, loads at midnight
+        a, b = "insert into ods.x select 1 from ods.a", "insert into ods.y select 1 from ods.a join ods.x on true"
+        log = log_of(spark, [(1, "ods.a", 0, 5, None, OK), (2, "ods.a", 1, 6, None, OK), (3, "ods.x", 7, 8, a, OK), (4, "ods.x", 7, 8, a, OK),
+                             (5, "ods.y", 9, 9, b, OK), (6, "ods.y", 8, 9, b, OK), (7, "ods.a", 1430, 1445, None, OK), (8, "ods.x", 1450, 1451, a, OK),
+                             (9, "ods.a", 1445, 1446, a, "x"), (10, "ods.a", 1452, 1452, None, OK), (11, "ods.x", 1453, 1460, a, OK)])
+    else:
+        log = read_table(spark, request.getfixturevalue(folder), "exec_log")
+    inputs = {}
+    for r in schedule.script_inputs(log).collect():
+        inputs.setdefault(r.log_id, set()).add(r.table_name)
+    want = slowest({r.id: r for r in log.collect()}.values(), inputs)
+    got = {(r.day, r.table_name): (r.load_ids, r.total_seconds) for r in schedule.slowest_load_chain(log, schedule.script_inputs(log)).collect()}
+    assert got == want
