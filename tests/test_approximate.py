@@ -44,3 +44,25 @@ def test_percentiles_are_observed_values_near_the_exact_rank(spark, sf_small):
             assert got in v
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert min(abs(rank - q * len(v)) for rank in ranks) <= max(1, 0.01 * len(v)) + 1
+
+
+def test_spans_of_days_are_answered_from_stored_summaries(spark, sf_small, tmp_path):
+    log = read_table(spark, sf_small, "exec_log").where("begin_time < '2024-03-12'")
+    root = str(tmp_path / "summaries")
+    joblog.store_day_summaries(log.where("begin_time < '2024-03-05'"), root)
+    # days that are stored already stay as they are, also where old rows are gone
+    summaries = joblog.store_day_summaries(log.where("begin_time >= '2024-03-03 12:00:00'"), root)
+    assert joblog.store_day_summaries(log, root).count() == summaries.count()
+    runs = {(r.begin_time.date(), r.id, r.job, r.work_id) for r in log.where("begin_time is not null").collect()}
+    days = sorted({r[0] for r in runs})
+    want = {(a, b): (len({r[1] for r in runs if a <= r[0] <= b}), len({r[2:] for r in runs if a <= r[0] <= b}))
+            for a in days for b in days if a <= b}
+    got = {(r.from_day, r.to_day): (r.runs, r.work_items) for r in joblog.rolling_work_items(summaries).collect()}
+    assert got.keys() == want.keys()
+    for span, (n, items) in want.items():
+        assert got[span][0] == n and abs(got[span][1] - items) <= 0.02 * items * (items >= 100)
+
+
+def test_no_runs_give_no_spans(spark, sf_small, tmp_path):
+    log = read_table(spark, sf_small, "exec_log").limit(0)
+    assert joblog.rolling_work_items(joblog.store_day_summaries(log, str(tmp_path / "none"))).collect() == []
