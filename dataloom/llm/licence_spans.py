@@ -175,16 +175,28 @@ class LicenceFinder:
             by_template[template].append((end - length + 1, end + 1, there - length + 1, there + 1))
         out = []
         for template, found in by_template.items():
-            chain: list[tuple[int, int, int, int]] = []
-            for match in [*sorted(found), (1 << 60,) * 4]:
-                if chain and match[0] - chain[-1][1] > GAP:
-                    covered = len(set().union(*(range(a, b) for *_, a, b in chain))) / self.sizes[template]
-                    if covered >= COVERED:
-                        out.append((self.labels[template], chain[0][0], max(m[1] for m in chain), covered))
-                    chain = []
-                if not chain or match[3] > chain[-1][3]:  # further along the template
-                    chain.append(match)
-        return out
+            size, found = self.sizes[template], sorted(found)
+            # per match the most template words that a chain ending with it covers, and where that chain starts
+            best: list[tuple[int, int]] = []
+            oldest = 0
+            for start, _, there, there_end in found:
+                while found[oldest][0] + size + GAP < start:  # too far back for any match to reach here
+                    oldest += 1
+                covered, begin = there_end - there, start
+                for (_, end, _, before), (total, first) in zip(found[oldest:len(best)], best[oldest:]):
+                    # further along both the text and the template
+                    if before < there_end and start - end <= GAP:
+                        covered, begin = max((covered, begin), (total + there_end - max(there, before), first))
+                best.append((covered, begin))
+            # the fullest chains first; a notice that stands twice gives two
+            taken: list[tuple[int, int]] = []
+            for (covered, begin), (_, end, _, _) in sorted(zip(best, found), key=lambda x: (-x[0][0], x[0][1])):
+                if covered < COVERED * size:
+                    break
+                if all(end <= a or b <= begin for a, b in taken):
+                    taken.append((begin, end))
+                    out.append((self.labels[template], begin, end, covered / size))
+        return sorted(out, key=lambda span: span[1:3])
 
 
 SPANS = "array<struct<label: string, start: int, stop: int, covered: double>>"
