@@ -31,6 +31,11 @@ def shingles(text: Column) -> Column:
         F.size(w).between(1, WIDTH - 1), F.array(F.xxhash64(w))).otherwise(run_hashes(w, WIDTH)))
 
 
+def runs_of(text: Column, widths: list[int]) -> Column:
+    """Hashes of all runs of each of the ``widths`` in lower case."""
+    return let(words(F.lower(text)), lambda w: F.concat(*[run_hashes(w, width) for width in widths]))
+
+
 def sketches(items: DataFrame) -> DataFrame:
     """``item_id, n, shingle, least`` for the sketch of each item of ``item_id, n, item_shingles``.
 
@@ -51,21 +56,24 @@ def contained_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``text_key`` is a hash of the document's text, so rows that share a ``doc_id`` are told
     apart; repeated rows are found once.  Null and empty texts hold nothing and are found
-    nowhere.  Items of under five words are found only in documents of just these words.
+    nowhere.  Items of under five words are found where these words stand side by side.
     """
+    text = F.col("text").cast("string")
     items = materialize(benchmark.where("item_id is not null")
-                        .select("item_id", F.array_distinct(shingles(F.col("text").cast("string"))).alias("item_shingles"))
+                        .select("item_id", F.array_distinct(shingles(text)).alias("item_shingles"), F.least(F.size(words(text)), F.lit(WIDTH)).alias("width"))
                         .withColumn("n", F.size("item_shingles")).where("n > 0").distinct(), "items")
+    # the lengths of runs to look for: five words, and those of shorter items
+    widths = sorted({WIDTH, *(row.width for row in items.select("width").distinct().collect())})
     sketch = materialize(sketches(items), "sketches")
     texts = documents.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
     keyed = texts.withColumn("text_key", F.xxhash64("text"))
-    hits = (keyed.select("doc_id", "text_key", F.explode(shingles(F.col("text"))).alias("shingle"))
+    hits = (keyed.select("doc_id", "text_key", F.explode(runs_of(F.col("text"), widths)).alias("shingle"))
             .join(sketch, "shingle").distinct()
             .groupBy("doc_id", "text_key", "item_id", "least").agg(F.count("*").alias("hits")).where("hits >= least"))
     candidates = materialize(hits.select("doc_id", "text_key", "item_id"), "candidates")
     wanted = candidates.select(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).distinct()
     found = (keyed.join(wanted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key")), "left_semi")
-             .select("doc_id", "text_key", F.array_distinct(shingles(F.col("text"))).alias("doc_shingles"))
+             .select("doc_id", "text_key", F.array_distinct(runs_of(F.col("text"), widths)).alias("doc_shingles"))
              .dropDuplicates(["doc_id", "text_key"]))
     c, d = candidates.alias("c"), found.alias("d")
     return (d.join(c, F.col("c.doc_id").eqNullSafe(F.col("d.doc_id")) & (F.col("c.text_key") == F.col("d.text_key")))
