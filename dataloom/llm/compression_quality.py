@@ -77,9 +77,9 @@ def fit(sample: pd.DataFrame) -> CompressionModel:
     contents = []
     for label in (1, 0):
         texts = [t.encode() for t in sample["text"][~part & (sample["label"] == label)] if t]
-        # the start of each of many texts: as much as lets all of them take part
-        share = max(BLOCK_BYTES, DICTIONARY_BYTES // max(len(texts), 1))
-        contents.append(b"".join(t[:share] for t in texts)[-DICTIONARY_BYTES:])
+        # the start of each text: as much as lets all of them take part
+        share = DICTIONARY_BYTES // max(len(texts), 1)
+        contents.append(b"".join(t[:share] for t in texts))
     model = CompressionModel(*contents, np.zeros(1), np.full(1, sample["label"].mean() if len(sample) else 0.5))
     if min(map(len, contents)) >= 8 and part.any():
         compressors = model.compressors()
