@@ -14,6 +14,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -41,7 +42,7 @@ LEFT_OUT = -2.5
 LETTER_LEFT_OUT = -12.0
 #: a listed stem has so many letters, is in so many toxic texts, and is so many times as frequent there as elsewhere
 STEM, LEAST_TEXTS, LEAST_RATIO = 4, 5, 8
-#: words that tasks remember, and the longest word that is decoded (longer ones hold no single word)
+#: words that tasks remember, and the longest stem, also the longest word pieced together from fragments
 REMEMBERED, LONGEST = 400_000, 60
 
 #: characters that are neither letters nor digits, as they stand in and around words
@@ -81,7 +82,7 @@ def corpus_words(documents: DataFrame) -> DataFrame:
     Each word counts once, so that neither filler nor copies shape the language model.
     """
     words = F.array_distinct(F.split(F.lower(F.col("text").cast("string")), r"\P{L}+"))
-    return documents.select(F.explode(words).alias("word")).where(F.length("word").between(2, LONGEST)).distinct()
+    return documents.select(F.explode(words).alias("word")).where(F.length("word") > 1).distinct()
 
 
 @dataclass
@@ -106,32 +107,38 @@ class Deobfuscator:
         """The likeliest intended word after its log-likelihood (Viterbi over the character lattice).
 
         A state is the last two classes with the last written character; each keeps its
-        best path.  Letters outside a to z stand for themselves.
+        best path, as its last letter and the path before.  Letters outside a to z stand for
+        themselves.
         """
-        written = written.lower()[:LONGEST]
+        written = written.lower()
         log_p = self.log_p
-        states: dict[tuple[int, int, str], tuple[float, str]] = {(0, 0, ""): (0.0, "")}
+        states: dict[tuple[int, int, str], tuple[float, tuple]] = {(0, 0, ""): (0.0, ())}
         inner = range(len(written) - len(written.lstrip(SIGNS)), len(written.rstrip(SIGNS)))
         for at, c in enumerate(written):
-            new: dict[tuple[int, int, str], tuple[float, str]] = {}
+            new: dict[tuple[int, int, str], tuple[float, tuple]] = {}
 
-            def offer(key: tuple[int, int, str], cost: float, text: str) -> None:
+            def offer(key: tuple[int, int, str], cost: float, path: tuple) -> None:
                 if key not in new or new[key][0] < cost:
-                    new[key] = (cost, text)
+                    new[key] = (cost, path)
 
-            for (a, b, before), (cost, text) in states.items():
+            for (a, b, before), (cost, path) in states.items():
                 if c.isalpha():
                     readings = [(c, 0.0)]
                 else:
                     readings = [(x, SIGN) for x in LOOK_ALIKES.get(c, "")]
-                    offer((a, b, before), cost + FILLER + LEFT_OUT + LETTER_LEFT_OUT * (at in inner and bool(readings)), text)
+                    offer((a, b, before), cost + FILLER + LEFT_OUT + LETTER_LEFT_OUT * (at in inner and bool(readings)), path)
                 for letter, price in readings:
                     code = _CODE.get(letter, 27)
-                    offer((b, code, letter), cost + price + float(log_p[a, b, code]), text + letter)
+                    offer((b, code, letter), cost + price + float(log_p[a, b, code]), (letter, path))
                     if letter == before:  # written again, meant once
-                        offer((a, b, before), cost + price + REPEAT + LEFT_OUT, text)
+                        offer((a, b, before), cost + price + REPEAT + LEFT_OUT, path)
             states = new or states
-        return max((cost + float(log_p[a, b, 0]), text) for (a, b, _), (cost, text) in states.items())
+        total, path = max(((cost + float(log_p[a, b, 0]), path) for (a, b, _), (cost, path) in states.items()), key=lambda x: x[0])
+        letters = []
+        while path:
+            letter, path = path
+            letters.append(letter)
+        return total, "".join(reversed(letters))
 
 
 def without_copies(texts: list[list[str]]) -> list[int]:
@@ -162,7 +169,7 @@ class ToxicityModel:
     def __post_init__(self) -> None:
         self.begun = {w[:n] for w in self.stems for n in range(1, len(w) + 1)}
         self.lengths = sorted({len(w) for w in self.stems})
-        self.known: dict[str, str] = {}
+        self.known: dict[str, tuple[str, ...]] = {}
         self.openings: dict[str, set[str]] = {}
 
     def read_on(self, written: str, ways: set[str]) -> tuple[set[str], bool]:
@@ -172,7 +179,7 @@ class ToxicityModel:
         readings are those of ``Deobfuscator.decode``, whatever they cost.
         """
         complete = False
-        for c in written.lower()[:LONGEST]:
+        for c in written.lower():
             if c.isalpha():
                 longer = {x for w in ways if (x := w + c) in self.begun}
                 ways = longer.union(w for w in ways if w[-1:] == c)
@@ -193,21 +200,22 @@ class ToxicityModel:
             return ""
         return self._start(part.lower()) or self._start(self.reader.decode(part))
 
-    def listed(self, written: str) -> str:
-        """The listed stem of the word that a written one stands for, or nothing.
+    def listed(self, written: str) -> tuple[str, ...]:
+        """The listed stems of the words that stand in a written one, which signs may part.
 
         Only words with a reading that begins with a listed stem can have one; the others
         need no decoding.
         """
-        if (stem := self.known.get(written)) is None:
-            stem = self._stem(written)
-            if not stem and not written.isalpha():
-                stem = next(filter(None, map(self._stem, PARTS.findall(written))), "")
+        if (stems := self.known.get(written)) is None:
+            whole = self._stem(written)
+            stems = () if written.isalpha() else tuple(filter(None, map(self._stem, PARTS.findall(written))))
+            if whole and whole not in stems:
+                stems += (whole,)
             if len(self.known) >= REMEMBERED:
                 self.known.clear()
             if len(written) <= LONGEST:
-                self.known[written] = stem
-        return stem
+                self.known[written] = stems
+        return stems
 
     def joined(self, fragments: list[str]) -> Iterator[str]:
         """The listed stems of words that were written in several fragments.
@@ -240,10 +248,9 @@ class ToxicityModel:
     def found(self, text: str | None) -> tuple[dict[str, int], float]:
         """How often each listed stem occurs in a whole text, and the logarithm of the odds."""
         words = (text or "").split()
-        counts = Counter(map(self.listed, words))
+        counts = Counter(chain.from_iterable(map(self.listed, words)))
         for run in FRAGMENTS.findall(text or ""):
             counts.update(self.joined(run.split()))
-        del counts[""]
         return counts, sum(self.stems[s] * n for s, n in counts.items()) - self.per_word * len(words)
 
 
