@@ -56,7 +56,7 @@ def _overflow(rows: DataFrame, limit: int) -> DataFrame:
     own = F.row_number().over(Window.partitionBy("hash", "task").orderBy("n_bytes")) - 1
     page = F.floor((F.col("before") + F.col("own")) / F.greatest(F.lit(1), F.floor(limit / F.col("most"))))
     return (placed.withColumn("own", own).join(counts, ["hash", "task"])
-            .select("doc_id", "n_bytes", F.concat(F.lpad(F.bin("hash"), 64, "0"), F.lit("-"), page.cast("string")).alias("shard")))
+            .select("key", "n_bytes", F.concat(F.lpad(F.bin("hash"), 64, "0"), F.lit("-"), page.cast("string")).alias("shard")))
 
 
 def shards(documents: DataFrame, limit: int = LIMIT_BYTES) -> DataFrame:
@@ -66,29 +66,37 @@ def shards(documents: DataFrame, limit: int = LIMIT_BYTES) -> DataFrame:
     one has a shard of its own.  Null texts have no bytes.  Copies of one row share their
     hash; where they alone pass the limit, the shard has numbered pages.
     """
+    return _place(documents, F.col("doc_id"), limit).withColumnRenamed("key", "doc_id")
+
+
+def _place(documents: DataFrame, key: Column, limit: int) -> DataFrame:
+    """``key, n_bytes, shard`` for each row of ``documents``."""
     left = materialize(documents.select(
-        "doc_id", F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long").alias("n_bytes"),
+        key.alias("key"), F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long").alias("n_bytes"),
         F.xxhash64(F.col("doc_id"), F.col("text").cast("string")).alias("hash")), "sizes")
     out = None
     for depth in range(STEP, 61, STEP):
         leaves = materialize(_split(left, depth, limit), "shards")
         placed = left.join(leaves, _prefix(depth) == F.col("leaf"))
         digits = F.expr(f"substring(lpad(bin(leaf), {depth}, '0'), 1, bits)")
-        done = placed.where("bits is not null").select("doc_id", "n_bytes", digits.alias("shard"))
+        done = placed.where("bits is not null").select("key", "n_bytes", digits.alias("shard"))
         out = done if out is None else out.unionByName(done)
         if not leaves.where("bits is null").head(1):
             return out
-        left = placed.where("bits is null").select("doc_id", "n_bytes", "hash")
+        left = placed.where("bits is null").select("key", "n_bytes", "hash")
     return out.unionByName(_overflow(left, limit))
 
 
 def write_shards(documents: DataFrame, path: str, limit: int = LIMIT_BYTES) -> None:
     """Write ``documents`` as Parquet with one folder for each shard.
 
-    Rows are joined to their shards by ``doc_id``, which must be unique here.
+    Each row is written once, also where ids are null or repeated.  A column ``shard`` of
+    the documents gives way to the folder's.
     """
-    placed = documents.join(shards(documents, limit).select("doc_id", "shard"), "doc_id")
-    placed.repartition("shard").write.partitionBy("shard").parquet(path)
+    rows = materialize(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    placed = _place(rows.select("row", "doc.doc_id", "doc.text"), F.col("row"), limit)
+    (rows.join(placed.select(F.col("key").alias("row"), F.col("shard").alias("__shard")), "row").select("doc.*", "__shard")
+     .drop("shard").withColumnRenamed("__shard", "shard").repartition("shard").write.partitionBy("shard").parquet(path))
 
 
 def run_shards(spark: SparkSession, folder: str) -> DataFrame:
