@@ -190,4 +190,6 @@ def run_item_status_history(spark, base_dir):
     """A fresh history of all days with events."""
     items, events = _tables(spark, base_dir, "approval_items", "approval_events")
     first, last = events.agg(F.min(utc_date("handled_at")), F.max(utc_date("handled_at"))).first()
+    if first is None:  # no event has a time: the history of any day is empty
+        first = last = date(1970, 1, 1)
     return load_status_history(events, items, scratch_path(spark, "item-status-history"), first, last)

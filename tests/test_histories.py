@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from itertools import groupby
 
+from pyspark.sql import functions as F
 
 from dataloom.functions.text import strip_nonword
 from dataloom.plans import approvals, causes, joblog, linkage, monitor, querylog
@@ -57,6 +58,29 @@ def test_status_history_loaded_by_day_or_at_once(spark, sf_small, tmp_path):
     assert history.select("row_id").distinct().count() == len(want)
 
 
+def test_alert_runs_are_stored_once_and_go_on(spark, sf_small, tmp_path):
+    snapshots, rules = read_table(spark, sf_small, "row_snapshots"), read_table(spark, sf_small, "check_rules")
+    first, middle, last = (datetime(2024, 3, day, 23, 59, 59) for day in (19, 22, 24))
+    rows = lambda df: {(r.as_of, r.table_name): tuple(r) for r in df.collect()}
+    root, step = str(tmp_path / "alerts"), timedelta(hours=3)
+    late = F.col("id") % 5 == 0
+    early = rows(monitor.append_alert_runs(snapshots.where(~late), rules, root, first, middle, step))
+    again = monitor.append_alert_runs(snapshots, rules, root, first, middle, step)
+    assert again.count() == len(early) and rows(again) == early
+    both = monitor.append_alert_runs(snapshots, rules, root, first, last, step)
+    found = rows(both)
+    assert both.count() == len(found) > len(early) and {k: found[k] for k in early} == early
+    for (as_of, name), row in found.items():
+        before = found.get((as_of - step, name))
+        assert row[-2:] == ((before[-2], before[-1] + 1) if before else (as_of, 1))
+
+
+def test_status_history_without_events(spark, sf_small, tmp_path):
+    for table in ("approval_items", "approval_events"):
+        read_table(spark, sf_small, table).limit(0).write.parquet(str(tmp_path / f"{table}.parquet"))
+    assert approvals.run_item_status_history(spark, str(tmp_path)).collect() == []
+
+
 def test_licence_code_groups(spark, sf_odd):
     sources = read_table(spark, sf_odd, "code_sources")
     group: dict[tuple, set] = {}
