@@ -1,9 +1,10 @@
 """Conversations in reply order, rebuilt from what messages quote.
 
-Quoted lines start with one ``>`` for each level.  The lines quoted at the first level
-are hashed in a normal form and traced to the newest earlier message of the conversation
-that wrote them.  A message answers the one of which it quotes most; messages that hang
-together are a thread.  In the result the quotes are gone.
+Quoted lines start with one ``>`` for each level.  The lines of every level are hashed in a
+normal form and traced to the newest earlier message of the conversation that wrote them.
+The writer of first-level lines is the message answered, those of deeper ones are its
+ancestors: a message answers the nearest that is known, and among equals the one of which
+it quotes most.  Messages that hang together are a thread.  In the result the quotes are gone.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from dataloom.sources.tables import read_table
 #: turns that are looked through in one go for the writer of a quoted passage
 BLOCK_TURNS = 256
 
-_MARKS = r"^[ \t]*((?:>[ \t]?)*)"
+# possessive, so that marks of any depth take no stack
+_MARKS = r"^[ \t]*+((?:>[ \t]?+)*+)"
 
 
 def quoted_lines(text: Column) -> Column:
@@ -43,21 +45,22 @@ def answered(messages: DataFrame) -> DataFrame:
     """``conv_id, turn, reply_to`` for each message that quotes an earlier one of its conversation.
 
     ``messages`` has ``conv_id, turn, lines``.  A quoted line counts for the newest earlier
-    message that wrote it, and so does the quoted text as a whole, which outweighs its lines.
+    message that wrote it, and so does the quoted text of a level as a whole, which outweighs
+    its lines.  Deeper levels count only where no line of a lower one has a known writer.
     """
-    def passages(level: int) -> DataFrame:
-        said = F.filter(F.transform(F.filter("lines", lambda x: x["level"] == level), lambda x: normal_form(x["line"])),
-                        lambda x: x != "")
-        whole = F.array_join(said, "\n")
-        return (messages.where("conv_id is not null and turn is not null")
-                .select("conv_id", "turn", F.explode(F.when(F.size(said) > 1, F.concat(said, F.array(whole))).otherwise(said)).alias("x"))
-                .select("conv_id", "turn", F.xxhash64("x").alias("hash"), F.length("x").alias("size")))
-
-    wrote = passages(0).select("conv_id", "turn", "hash", F.lit(0).alias("size"), F.col("turn").alias("source"))
-    quoted = passages(1).withColumn("source", F.lit(None))
-    votes = (newest_before(wrote.unionByName(quoted)).where("source is not null")
-             .groupBy("conv_id", "turn", "source").agg(F.sum("size").alias("size")))
-    return votes.groupBy("conv_id", "turn").agg(F.max_by("source", F.struct("size", "source")).alias("reply_to"))
+    own = F.col("level") == 0
+    said = F.filter(F.transform(F.filter("lines", lambda x: x["level"] == F.col("level")), lambda x: normal_form(x["line"])),
+                    lambda x: x != "")
+    passages = (messages.where("conv_id is not null and turn is not null")
+                .select("conv_id", "turn", "lines", F.explode(F.array_distinct(F.transform("lines", lambda x: x["level"]))).alias("level"))
+                .select("conv_id", "turn", "level", said.alias("said"))
+                .select("conv_id", "turn", "level", F.explode(F.when(F.size("said") > 1, F.concat("said", F.array(F.array_join("said", "\n"))))
+                                                              .otherwise(F.col("said"))).alias("x"))
+                .select("conv_id", "turn", F.xxhash64("x").alias("hash"), F.when(~own, F.col("level")).alias("level"),
+                        F.when(own, 0).otherwise(F.length("x")).alias("size"), F.when(own, F.col("turn")).alias("source")))
+    votes = (newest_before(passages).where("source is not null")
+             .groupBy("conv_id", "turn", "level", "source").agg(F.sum("size").alias("size")))
+    return votes.groupBy("conv_id", "turn").agg(F.max_by("source", F.struct(-F.col("level"), "size", "source")).alias("reply_to"))
 
 
 def newest_before(passages: DataFrame) -> DataFrame:
@@ -67,14 +70,15 @@ def newest_before(passages: DataFrame) -> DataFrame:
     everybody writes makes neither pairs nor a large task.
     """
     block = ["conv_id", "hash", "block"]
-    rows = materialize(passages.groupBy("conv_id", "hash", "turn").agg(F.sum("size").alias("size"), F.max("source").alias("source"))
+    rows = materialize(passages.groupBy("conv_id", "hash", "turn").agg(
+        F.min("level").alias("level"), F.sum("size").alias("size"), F.max("source").alias("source"))
                        .withColumn("block", F.floor(F.col("turn") / BLOCK_TURNS)), "passages")
     earlier = lambda keys, order: F.max("source").over(
         Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
     blocks = (rows.groupBy(*block).agg(F.max("source").alias("source"))
               .select(*block, earlier(block[:2], "block").alias("before")).where("before is not null"))
     return (rows.withColumn("source", earlier(block, "turn")).where("size > 0").join(blocks, block, "left")
-            .select("conv_id", "hash", "turn", "size", F.coalesce("source", "before").alias("source")))
+            .select("conv_id", "hash", "turn", "level", "size", F.coalesce("source", "before").alias("source")))
 
 
 def reply_threads(conversations: DataFrame) -> DataFrame:
