@@ -41,3 +41,12 @@ def sf_small(data_root) -> str:
 def sf_odd(data_root) -> str:
     odd = os.path.join(data_root, "odd")
     return odd if os.path.isdir(odd) else os.path.join(data_root, "sf0.001")
+
+
+@pytest.fixture
+def jvm_calls(spark, monkeypatch):
+    """The calls that Python makes into the JVM, as a list that grows."""
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+    monkeypatch.setattr(client, "send_command", lambda command, *args, **kw: calls.append(command[:1]) or send(command, *args, **kw))
+    return calls
