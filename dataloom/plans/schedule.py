@@ -7,6 +7,8 @@ others that it overlaps, and a table that most runs read is spread over many tas
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,31 +103,37 @@ def slowest_load_chain(log: DataFrame, inputs: DataFrame) -> DataFrame:
     table that its script reads (``inputs``, from ``script_inputs``).  Of equal chains the
     one with the smaller id counts, compared from the last load back, then the longer.
 
-    Each round lets every load take over the best chain known before it began, from a
-    running maximum for each day and table.  There are as many rounds as the longest chain
-    has loads.
+    Round n finds, for every load, the best chain of n loads that ends with it: from a running
+    maximum over the chains of one load less, for each day and table.  Only loads that end
+    such a chain go into the next round, with the reads that found one: without a chain of n
+    loads there is none of more.  There are as many rounds as the longest chain has loads.
     """
     micros = F.unix_micros("end_time") - F.unix_micros("begin_time")
+    key = lambda table: F.concat(F.col("day").cast("string"), F.lit(" "), table)
     known = (_runs(log).where((F.col("status") == SUCCESS) & F.col("begin_time").isNotNull() & (micros >= 0))
              .select("id", utc_date("begin_time").alias("day"), "work_table", "begin_time", "end_time", micros.alias("micros")))
     # ids are kept negative and the last load's first: then the larger list is the chain that counts
     alone = F.struct(F.col("micros").alias("total"), F.array(-F.col("id")).alias("ids"))
-    loads = materialize(known.withColumn("chain", alone), "load-chains")
-    key = lambda table: F.concat(F.col("day").cast("string"), F.lit(" "), table)
-    reads = materialize(loads.join(inputs.withColumnRenamed("log_id", "id"), "id").select(
-        key("table_name").alias("key"), F.col("begin_time").alias("time"), F.lit(0).alias("turn"), "id",
-        F.lit(None).cast(loads.schema["chain"].dataType).alias("chain")), "chain-reads")
-    while True:
-        ends = loads.select(key("work_table").alias("key"), F.col("end_time").alias("time"), F.lit(1).alias("turn"), "id", "chain")
-        before = (with_running(ends.unionByName(reads), "key", ["time", "turn", "id"], {"best": ("max", "chain")})
-                  .where("turn = 0 and best is not null").groupBy("id").agg(F.max("best").alias("best")))
-        longer = F.struct((F.col("micros") + F.col("best.total")).alias("total"), F.concat(F.array(-F.col("id")), "best.ids").alias("ids"))
-        taken = F.when(F.col("best").isNotNull(), longer).otherwise(F.col("chain"))
-        loads = materialize(loads.drop("moved").join(before, "id", "left").withColumn("moved", taken != F.col("chain"))
-                            .withColumn("chain", taken).drop("best"), "load-chains")
-        if loads.where("moved").isEmpty():
-            break
-    slowest = loads.groupBy("day", F.col("work_table").alias("table_name")).agg(F.max("chain").alias("c"))
+    load = F.struct("day", "work_table", "end_time", "micros").alias("load")
+    loads = materialize(known.select("id", load, "begin_time", alone.alias("chain")), "load-chains")
+    kind = loads.schema
+    filled = loads.select("load.day", F.col("load.work_table").alias("table_name")).distinct()
+    reads = (loads.select("id", "load", "begin_time", "load.day").join(inputs.withColumnRenamed("log_id", "id"), "id")
+             .join(filled, ["day", "table_name"], "left_semi")
+             .select(key("table_name").alias("key"), F.col("begin_time").alias("time"), F.lit(0).alias("turn"), "id", "load",
+                     F.lit(None).cast(kind["chain"].dataType).alias("chain")))
+    reads = materialize(reads, "chain-reads")
+    parts = [loads.select("id", "load", "chain")]
+    while not parts[-1].isEmpty():
+        ends = parts[-1].select("id", "load.*", "chain").select(
+            key("work_table").alias("key"), F.col("end_time").alias("time"), F.lit(1).alias("turn"), "id",
+            F.lit(None).cast(kind["load"].dataType).alias("load"), "chain")
+        found = (with_running(ends.unionByName(reads), "key", ["time", "turn", "id"], {"best": ("max", "chain")})
+                 .where("turn = 0 and best is not null"))
+        longer = F.struct((F.col("load.micros") + F.col("best.total")).alias("total"), F.concat(F.array(-F.col("id")), "best.ids").alias("ids"))
+        parts.append(materialize(found.groupBy("id", "load").agg(F.max("best").alias("best")).select("id", "load", longer.alias("chain")), "load-chains"))
+        reads = found.drop("best")
+    slowest = reduce(DataFrame.unionByName, parts).groupBy("load.day", F.col("load.work_table").alias("table_name")).agg(F.max("chain").alias("c"))
     return slowest.select("day", "table_name", F.reverse(F.transform("c.ids", lambda i: -i)).alias("load_ids"),
                           (F.col("c.total") / 1_000_000).alias("total_seconds"))
 

@@ -105,3 +105,16 @@ def test_slowest_chains_equal_a_search_load_by_load(spark, request, folder):
     want = slowest({r.id: r for r in log.collect()}.values(), inputs)
     got = {(r.day, r.table_name): (r.load_ids, r.total_seconds) for r in schedule.slowest_load_chain(log, schedule.script_inputs(log)).collect()}
     assert got == want
+
+
+def test_loads_that_end_no_longer_chain_leave_the_search(spark, monkeypatch):
+    stored = []
+    keep = schedule.materialize
+    monkeypatch.setattr(schedule, "materialize", lambda df, name: stored.append(keep(df, name)) or stored[-1])
+    read = lambda table: f"insert into ods.x select 1 from {table}"
+    log = log_of(spark, [(1, "ods.a", 0, 1, None, OK), (2, "ods.b", 2, 3, read("ods.a"), OK), (3, "ods.c", 4, 5, read("ods.b"), OK),
+                         *[(i, "ods.z", i, i + 1, None, OK) for i in range(10, 40)]])
+    got = {r.table_name: r.load_ids for r in schedule.slowest_load_chain(log, schedule.script_inputs(log)).collect()}
+    assert got["ods.c"] == [1, 2, 3]
+    # all loads, the two reads, then the loads that end chains of two, three and four loads
+    assert [df.count() for df in stored] == [33, 2, 2, 1, 0]
